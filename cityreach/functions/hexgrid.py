@@ -147,3 +147,20 @@ def parent(cell: Column, resolution: int, parent_resolution: int) -> Column:
     """Cell at ``parent_resolution`` holding the centre of ``cell``; invalid ids give null."""
     cx, cy = centre_xy(cell, resolution)
     return F.when(cx.isNotNull(), cell_from_xy(cx, cy, parent_resolution))
+
+
+def cells_covering_box(minx: Column, miny: Column, maxx: Column, maxy: Column,
+                       resolution: int = BASE_RESOLUTION) -> Column:
+    """Array of every cell whose hexagon can touch the mercator box (a small superset)."""
+    s = edge_length(resolution)
+    row_h = 1.5 * s
+    col_w = _SQRT3 * s
+    rmin = F.floor(miny / F.lit(row_h)).cast("long") - 1
+    rmax = F.ceil(maxy / F.lit(row_h)).cast("long") + 1
+
+    def row(r: Column) -> Column:
+        qmin = F.floor(minx / F.lit(col_w) - r / F.lit(2.0)).cast("long") - 1
+        qmax = F.ceil(maxx / F.lit(col_w) - r / F.lit(2.0)).cast("long") + 1
+        return F.transform(F.sequence(qmin, qmax), lambda q: _pack(resolution, q, r))
+
+    return F.flatten(F.transform(F.sequence(rmin, rmax), row))
