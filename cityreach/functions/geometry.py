@@ -225,38 +225,40 @@ def _centroid_batch(kind: pd.Series, parts: pd.Series) -> pd.DataFrame:
             xs.append(None)
             ys.append(None)
             continue
-        if k == "Point":
-            xs.append(float(p[0][0][0]))
-            ys.append(float(p[0][0][1]))
-            continue
-        a_tot = cx = cy = 0.0
-        for rings in p:
-            for i, r in enumerate(rings):
-                pts = gk.ring_xy(r)
-                if len(pts) > 1 and np.all(pts[0] == pts[-1]):
-                    pts = pts[:-1]
-                if len(pts) < 3:
-                    continue
-                x, y = pts[:, 0], pts[:, 1]
-                xn, yn = np.roll(x, -1), np.roll(y, -1)
-                cr = x * yn - xn * y
-                a = cr.sum() / 2.0
-                # outer rings add, holes subtract, whatever their orientation
-                sign = 1.0 if i == 0 else -1.0
-                s = sign * (1.0 if a >= 0 else -1.0)
-                a_tot += s * a
-                cx += s * ((x + xn) * cr).sum() / 6.0
-                cy += s * ((y + yn) * cr).sum() / 6.0
-        if a_tot == 0:
-            allpts = np.concatenate([gk.ring_xy(r) for rings in p for r in rings])
-            xs.append(float(allpts[:, 0].mean()))
-            ys.append(float(allpts[:, 1].mean()))
-        else:
-            xs.append(cx / a_tot)
-            ys.append(cy / a_tot)
+        x, y = gk.centroid_xy(k, _lists_to_parts(p))
+        xs.append(x)
+        ys.append(y)
     return pd.DataFrame({"x": xs, "y": ys})
 
 
+def _wkb_centroid_batch(wkb: pd.Series) -> pd.DataFrame:
+    kinds, xs, ys = [], [], []
+    for b in wkb:
+        g = gk.decode_wkb(b)
+        if g is None:
+            kinds.append(None)
+            xs.append(None)
+            ys.append(None)
+            continue
+        merc = [[gk.ring_to_mercator(r) for r in rings] for rings in g[1]]
+        x, y = gk.centroid_xy(g[0], merc)
+        kinds.append(g[0])
+        xs.append(x)
+        ys.append(y)
+    return pd.DataFrame({"kind": kinds, "x": xs, "y": ys})
+
+
+KIND_XY = T.StructType(
+    [T.StructField("kind", T.StringType()), T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]
+)
+
+
+def wkb_mercator_centroid(wkb: Column) -> Column:
+    """Geometry type and web-mercator centroid of WKB in degrees, in one Arrow pass."""
+    ship_kernels()
+    return F.pandas_udf(_wkb_centroid_batch, KIND_XY)(wkb)
+
+
 XY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 
 

@@ -312,3 +312,42 @@ def buffered_hull(points: np.ndarray, distance: float, sides: int = 64) -> np.nd
     hull = convex_hull(points)
     grown = (hull[:, None, :] + disc[None, :, :]).reshape(-1, 2)
     return convex_hull(grown)
+
+
+# ---------------------------------------------------------------- projections and centroids
+EARTH_RADIUS = 6378137.0
+
+
+def ring_to_mercator(ring) -> np.ndarray:
+    """Flat degree ring [lon, lat, ...] to flat web-mercator metres."""
+    pts = ring_xy(ring)
+    x = EARTH_RADIUS * np.radians(pts[:, 0])
+    y = EARTH_RADIUS * np.log(np.tan(np.pi / 4 + np.radians(pts[:, 1]) / 2))
+    return np.stack([x, y], axis=1).reshape(-1)
+
+
+def centroid_xy(kind, parts):
+    """Area-weighted centroid with holes subtracted; a point is itself; degenerate shapes use the vertex mean."""
+    if kind == "Point":
+        return float(parts[0][0][0]), float(parts[0][0][1])
+    a_tot = cx = cy = 0.0
+    for rings in parts:
+        for i, r in enumerate(rings):
+            pts = ring_xy(r)
+            if len(pts) > 1 and np.all(pts[0] == pts[-1]):
+                pts = pts[:-1]
+            if len(pts) < 3:
+                continue
+            x, y = pts[:, 0], pts[:, 1]
+            xn, yn = np.roll(x, -1), np.roll(y, -1)
+            cr = x * yn - xn * y
+            a = cr.sum() / 2.0
+            # outer rings add and holes subtract, whatever their orientation
+            s = (1.0 if i == 0 else -1.0) * (1.0 if a >= 0 else -1.0)
+            a_tot += s * a
+            cx += s * ((x + xn) * cr).sum() / 6.0
+            cy += s * ((y + yn) * cr).sum() / 6.0
+    if a_tot == 0:
+        allpts = np.concatenate([ring_xy(r) for rings in parts for r in rings])
+        return float(allpts[:, 0].mean()), float(allpts[:, 1].mean())
+    return cx / a_tot, cy / a_tot
