@@ -171,3 +171,41 @@ def simplify_layer(layer: DataFrame, kind: str, id_col: str, tolerance: float =
         F.col("_s.n_out").alias("n_out"),
         geo.to_wkb(F.struct(F.col("geom.kind").alias("kind"), F.col("_s.parts").alias("parts"))).alias("geometry"),
     )
+
+
+# ---------------------------------------------------------------- GeoJSON
+def _ring_pairs(ring):
+    return F.transform(F.sequence(F.lit(0), (F.size(ring) / 2 - 1).cast("int")),
+                       lambda i: F.array(ring[i * 2], ring[i * 2 + 1]))
+
+
+def geojson_geometry(geom):
+    """GeoJSON geometry struct (type, coordinates as JSON text) of a geometry struct in degrees."""
+    polys = F.transform(geom["parts"], lambda rings: F.transform(rings, _ring_pairs))
+    coords = F.when(geom["kind"] == "MultiPolygon", F.to_json(polys)).otherwise(F.to_json(F.get(polys, 0)))
+    return F.when(geom.isNotNull(), F.struct(geom["kind"].alias("type"), coords.alias("coordinates")))
+
+
+def geojson_features(layer: DataFrame, properties: list[str]) -> DataFrame:
+    """One GeoJSON Feature per line (column ``value``) of a decoded layer in degrees."""
+    g = geojson_geometry(F.col("geom"))
+    geometry = F.when(g.isNull(), F.lit("null")).otherwise(
+        F.format_string('{"type":"%s","coordinates":%s}', g["type"], g["coordinates"])
+    )
+    return layer.select(
+        F.format_string('{"type":"Feature","properties":%s,"geometry":%s}',
+                        F.to_json(F.struct(*properties)), geometry).alias("value")
+    )
+
+
+def read_geojson_features(lines: DataFrame, property_schema: str) -> DataFrame:
+    """Features of line-delimited GeoJSON text (column ``value``): properties plus a geometry struct."""
+    props = F.from_json(F.get_json_object("value", "$.properties"), property_schema)
+    gtype = F.get_json_object("value", "$.geometry.type")
+    coords = F.get_json_object("value", "$.geometry.coordinates")
+    poly = F.from_json(coords, "array<array<array<double>>>")
+    multi = F.from_json(coords, "array<array<array<array<double>>>>")
+    parts = F.when(gtype == "MultiPolygon", multi).otherwise(F.array(poly))
+    flat = F.transform(parts, lambda rings: F.transform(rings, lambda ring: F.flatten(ring)))
+    geom = F.when(gtype.isNotNull(), F.struct(gtype.alias("kind"), flat.alias("parts")))
+    return lines.select(props.alias("properties"), geom.alias("geom"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.functions import geometry as geo
 from cityreach.functions import geomkernels as gk
 from cityreach.functions import hexgrid
 from cityreach.operators import spatial_join
+from cityreach.operators.ranking import positions_within
 from cityreach.session import ship_kernels
 
 # Map keys whose values make a feature a point of interest.
@@ -174,13 +175,18 @@ def area_layer(area: DataFrame) -> DataFrame:
     return area.select(F.lit(1).alias("area_id"), F.struct(F.lit("Polygon").alias("kind"), parts.alias("parts")).alias("geom"))
 
 
-def extract_pois(features: DataFrame, neighbourhoods_4326: DataFrame, nb_index: DataFrame) -> DataFrame:
-    """One row per feature and POI key inside the study area, at the feature's centroid."""
+def extract_pois(features: DataFrame, neighbourhoods_4326: DataFrame, nb_index: DataFrame,
+                 poi_keys: list[str] | None = None) -> DataFrame:
+    """One row per feature and POI key inside the study area, at the feature's centroid.
+
+    The study area is the convex hull of the centroids lying inside a
+    neighbourhood, grown by 100 m; ``poi_keys`` restricts the keys extracted.
+    """
     cents = feature_centroids(features)
     inside = spatial_join.any_within(cents, nb_index, "_in").where("_in")
     area = buffered_convex_hull(inside)
     idx = spatial_join.layer_index(area_layer(area), "area_id", [])
-    keys = F.array(*[F.lit(k) for k in POI_KEYS])
+    keys = F.array(*[F.lit(k) for k in (POI_KEYS if poi_keys is None else poi_keys)])
     pois = cents.select(
         "element_type", "osm_id", "tipo_geom_original", "lat", "long", "x", "y",
         F.col("tags")["name"].alias("nombre_osm"),
@@ -215,11 +221,9 @@ def category_totals(categorized: DataFrame) -> DataFrame:
 
 
 def category_codes(categorized_pois: DataFrame) -> DataFrame:
-    """Dense 0-based codes of the categories present, in code-point order (a handful of rows)."""
-    cats = categorized_pois.select("macro_category").distinct()
-    return cats.select(
-        "macro_category", (F.dense_rank().over(Window.orderBy("macro_category")) - 1).cast("int").alias("code")
-    )
+    """Dense 0-based codes of the categories present, in code-point order."""
+    cats = categorized_pois.select("macro_category", F.lit(0).alias("_g")).distinct()
+    return positions_within(cats, "_g", "macro_category", "code").select("macro_category", "code")
 
 
 def wkt_points(pois: DataFrame) -> DataFrame:

@@ -89,10 +89,14 @@ def stack_trip_ends(legs: DataFrame) -> DataFrame:
     return ends.where(in_city(F.col("departamento")))
 
 
-def floating_population_from_ends(ends: DataFrame) -> DataFrame:
-    """Weighted distinct riders per (cell, band) by sex, from stacked ends."""
+def kept_ends(ends: DataFrame) -> DataFrame:
+    """Per (cell, id_tarjeta), the first end by (origin first, id_viaje, id_etapa, leg_id), as struct ``k``.
+
+    A min over structs is associative and commutative, so partial aggregation
+    bounds heavy cards map-side and results can be merged batch by batch.
+    """
     ends = ends.withColumn("cell", hexgrid.cell_of(F.col("lat"), F.col("long"))).where(F.col("cell").isNotNull())
-    first = ends.groupBy("cell", "id_tarjeta").agg(
+    return ends.groupBy("cell", "id_tarjeta").agg(
         F.min(
             F.struct(
                 "end_order", "id_viaje", "id_etapa", "leg_id",
@@ -101,9 +105,13 @@ def floating_population_from_ends(ends: DataFrame) -> DataFrame:
             )
         ).alias("k")
     )
+
+
+def riders_per_band(kept: DataFrame) -> DataFrame:
+    """Sums of kept weights per (cell, band) by sex, each truncated towards zero on its own."""
     w = F.col("k.w")
     sex = F.col("k.genero")
-    per_band = first.groupBy("cell", F.col("k.tramo_edad").alias("tramo_edad")).agg(
+    per_band = kept.groupBy("cell", F.col("k.tramo_edad").alias("tramo_edad")).agg(
         F.sum(F.when(sex == "M", w)).alias("_m"),
         F.sum(F.when(sex == "F", w)).alias("_f"),
         F.sum(F.when(~sex.isin("M", "F") | sex.isNull(), w)).alias("_o"),
@@ -122,6 +130,11 @@ def floating_population_from_ends(ends: DataFrame) -> DataFrame:
     )
 
 
+def floating_population_from_ends(ends: DataFrame) -> DataFrame:
+    """Weighted distinct riders per (cell, band) by sex, from stacked ends."""
+    return riders_per_band(kept_ends(ends))
+
+
 def floating_population(legs: DataFrame) -> DataFrame:
     return floating_population_from_ends(stack_trip_ends(legs))
 

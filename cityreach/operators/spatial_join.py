@@ -87,12 +87,15 @@ def join_within(
     lat: str = "lat",
     lon: str = "long",
     bucket: float = DEFAULT_BUCKET_DEG,
+    keep_null_points: bool = False,
 ) -> DataFrame:
     """Left point-in-polygon join: one row per point and containing polygon, nulls when none.
 
-    Points with a null coordinate are dropped.
+    Points with a null coordinate are dropped unless ``keep_null_points``, which
+    keeps them once with null attributes.
     """
-    pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    ok = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    pts = points if keep_null_points else points.where(ok)
     df = _with_matches(pts, index, lat, lon, bucket)
     df = df.withColumn("_m", F.explode_outer("_matches")).drop("_matches")
     for src, dst in attrs.items():
