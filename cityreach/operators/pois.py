@@ -12,7 +12,7 @@ from cityreach.functions import geomkernels as gk
 from cityreach.functions import hexgrid
 from cityreach.operators import spatial_join
 from cityreach.operators.ranking import positions_within
-from cityreach.session import ship_kernels
+from cityreach.session import reliable_checkpoint, ship_kernels
 
 # Map keys whose values make a feature a point of interest.
 POI_KEYS = ["amenity", "leisure", "tourism", "shop", "office", "craft", "industrial", "clothes"]
@@ -120,19 +120,23 @@ def dbscan_min_samples(ptype: Column) -> Column:
 
 
 # ---------------------------------------------------------------- features
-def feature_centroids(features: DataFrame) -> DataFrame:
-    """One row per distinct (element_type, osm_id): type and web-mercator centroid (x, y) plus degrees."""
+def feature_centroids(features: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per distinct (element_type, osm_id): type, web-mercator centroid (x, y) and degrees.
+
+    The centroid is computed on every row and repeats are dropped afterwards, so
+    the de-duplicating shuffle moves narrow rows instead of geometries.
+    """
     ship_kernels()
-    feats = features.dropDuplicates(["element_type", "osm_id"])
-    df = feats.withColumn("_c", geo.wkb_mercator_centroid(F.col("geometry")))
-    return (
+    cols = ["element_type", "osm_id"] + (keep or [])
+    df = features.select(*cols, geo.wkb_mercator_centroid(F.col("geometry")).alias("_c"))
+    df = (
         df.withColumn("tipo_geom_original", F.col("_c.kind"))
         .withColumn("x", F.col("_c.x"))
         .withColumn("y", F.col("_c.y"))
-        .withColumn("lat", hexgrid.lat_from_y(F.col("y")))
-        .withColumn("long", hexgrid.lon_from_x(F.col("x")))
         .drop("_c")
+        .dropDuplicates(["element_type", "osm_id"])
     )
+    return df.withColumn("lat", hexgrid.lat_from_y(F.col("y"))).withColumn("long", hexgrid.lon_from_x(F.col("x")))
 
 
 def _partial_hull(it):
@@ -181,17 +185,23 @@ def extract_pois(features: DataFrame, neighbourhoods_4326: DataFrame, nb_index:
 
     The study area is the convex hull of the centroids lying inside a
     neighbourhood, grown by 100 m; ``poi_keys`` restricts the keys extracted.
+    Centroids are computed once and checkpointed, since both the study area and
+    the final filter read them.
     """
-    cents = feature_centroids(features)
-    inside = spatial_join.any_within(cents, nb_index, "_in").where("_in")
-    area = buffered_convex_hull(inside)
-    idx = spatial_join.layer_index(area_layer(area), "area_id", [])
     keys = F.array(*[F.lit(k) for k in (POI_KEYS if poi_keys is None else poi_keys)])
-    pois = cents.select(
-        "element_type", "osm_id", "tipo_geom_original", "lat", "long", "x", "y",
+    narrow = features.select(
+        "element_type", "osm_id", "geometry",
         F.col("tags")["name"].alias("nombre_osm"),
-        F.explode(F.map_entries(F.map_filter("tags", lambda k, v: F.array_contains(keys, k)))).alias("_kv"),
-    ).select("*", F.col("_kv.key").alias("tag"), F.col("_kv.value").alias("sub_tag")).drop("_kv")
+        F.map_entries(F.map_filter("tags", lambda k, v: F.array_contains(keys, k))).alias("_kv"),
+    )
+    cents = reliable_checkpoint(feature_centroids(narrow, ["nombre_osm", "_kv"]))
+    inside = spatial_join.any_within(cents.select("x", "y", "lat", "long"), nb_index, "_in").where("_in")
+    area = buffered_convex_hull(inside)
+    idx = spatial_join.layer_index(area_layer(area), "area_id", [])
+    pois = cents.where(F.size("_kv") > 0).select(
+        "element_type", "osm_id", "tipo_geom_original", "lat", "long", "x", "y", "nombre_osm",
+        F.explode("_kv").alias("_e"),
+    ).select("*", F.col("_e.key").alias("tag"), F.col("_e.value").alias("sub_tag")).drop("_e")
     kept = spatial_join.any_within(pois, idx, "_in").where("_in").drop("_in")
     return kept.select("element_type", "osm_id", "tag", "sub_tag", "nombre_osm", "tipo_geom_original", "lat", "long",
                        "x", "y")

@@ -16,7 +16,6 @@ from cityreach.functions import geometry as geo
 from cityreach.operators import dbscan as db
 from cityreach.operators import hulls, layers, pois, spatial_join
 from cityreach.plans.ads import locate_ads, neighbourhood_index
-from cityreach.session import small_side
 from cityreach.sources.tables import read_table, write_csv, write_parquet, write_text
 
 POI_COLUMNS = ["element_type", "osm_id", "tag", "sub_tag", "nombre_osm", "tipo_geom_original", "lat", "long"]
@@ -115,10 +114,11 @@ def category_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def categorized(spark: SparkSession, root: str) -> DataFrame:
-    """Distilled POIs with macro_category and param_type, computed on distinct sub-tags."""
+    """Distilled POIs with macro_category and param_type, as column expressions (no join)."""
     d = distilled(spark, root)
-    cats = pois.categorize(d.select("sub_tag").distinct().withColumn("n", F.lit(0)))
-    return d.join(small_side(cats.drop("n")), "sub_tag", "left")
+    return d.withColumn("macro_category", pois.macro_category(F.col("sub_tag"))).withColumn(
+        "param_type", pois.param_type(F.col("macro_category"))
+    )
 
 
 def category_codes(spark: SparkSession, root: str) -> DataFrame:

@@ -55,10 +55,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven below ``max_rows``.
+    """Broadcast ``df`` only when its row count is proven at most ``max_rows``.
 
-    The count runs on the side itself (a dimension or a grouped result), so the
-    check is cheap; larger inputs are returned unchanged and joined by shuffle.
+    The side is first checkpointed into the shared checkpoint folder, so it is
+    computed once: the count reads the written rows and the join reuses them.
+    Larger sides are returned unbroadcast and the join shuffles both inputs.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    side = reliable_checkpoint(df)
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
