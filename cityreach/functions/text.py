@@ -30,7 +30,6 @@ STREET_RULES: list[tuple[str, str]] = [
     (r"\bCmdro\b\.?", "Comodoro"),
     (r"\bRgto\b\.?", "Regimiento"),
     (r"\bFgta\b\.?", "Fragata"),
-    (r"\bJuan B Alberdi\b", "Juan Bautista Alberdi"),
 ]
 
 
