@@ -53,9 +53,10 @@ def _encode_batch(kind: pd.Series, parts: pd.Series) -> pd.Series:
 
 
 def from_wkb(c: Column) -> Column:
-    """Decode a WKB column into a geometry struct; null or empty WKB gives null."""
+    """Decode a WKB column into a geometry struct; null or empty WKB gives a null struct."""
     ship_kernels()
-    return F.pandas_udf(_decode_batch, GEOMETRY)(c)
+    dec = F.pandas_udf(_decode_batch, GEOMETRY)(c)
+    return F.when(dec["parts"].isNotNull(), dec)
 
 
 def to_wkb(geom: Column) -> Column:
@@ -232,23 +233,46 @@ def _centroid_batch(kind: pd.Series, parts: pd.Series) -> pd.DataFrame:
 
 
 def _wkb_centroid_batch(wkb: pd.Series) -> pd.DataFrame:
-    kinds, xs, ys = [], [], []
+    kinds, xs, ys, lons, lats = [], [], [], [], []
     for b in wkb:
         g = gk.decode_wkb(b)
         if g is None:
             kinds.append(None)
             xs.append(None)
             ys.append(None)
+            lons.append(None)
+            lats.append(None)
             continue
         merc = [[gk.ring_to_mercator(r) for r in rings] for rings in g[1]]
         x, y = gk.centroid_xy(g[0], merc)
+        if g[0] == "Point":
+            lon, lat = float(g[1][0][0][0]), float(g[1][0][0][1])
+        else:
+            lon, lat = gk.point_to_degrees(x, y)
         kinds.append(g[0])
         xs.append(x)
         ys.append(y)
-    return pd.DataFrame({"kind": kinds, "x": xs, "y": ys})
+        lons.append(lon)
+        lats.append(lat)
+    return pd.DataFrame({"kind": kinds, "x": xs, "y": ys, "lon": lons, "lat": lats})
 
 
 KIND_XY = T.StructType(
+    [T.StructField("kind", T.StringType())]
+    + [T.StructField(n, T.DoubleType()) for n in ("x", "y", "lon", "lat")]
+)
+
+
+def wkb_mercator_centroid(wkb: Column) -> Column:
+    """Geometry type, web-mercator centroid (x, y) and the same point in degrees (lon, lat).
+
+    A point keeps its own degrees exactly; polygons are measured in web-mercator.
+    """
+    ship_kernels()
+    return F.pandas_udf(_wkb_centroid_batch, KIND_XY)(wkb)
+
+
+XY = T.StructType(
     [T.StructField("kind", T.StringType()), T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]
 )
 

@@ -97,7 +97,8 @@ def signed_area(pts: np.ndarray) -> float:
     """Shoelace signed area of an (n, 2) ring, open or closed; positive when counter-clockwise."""
     if len(pts) < 3:
         return 0.0
-    x, y = pts[:, 0], pts[:, 1]
+    # shift to the first vertex: large web-mercator coordinates would cancel badly
+    x, y = pts[:, 0] - pts[0, 0], pts[:, 1] - pts[0, 1]
     xn, yn = np.roll(x, -1), np.roll(y, -1)
     return float(np.sum(x * yn - xn * y) / 2.0)
 
@@ -217,11 +218,16 @@ def clip_ring_convex(subject: np.ndarray, clip: np.ndarray) -> np.ndarray:
 
 
 def clipped_area(parts, hexagon: np.ndarray) -> float:
-    """Area of the polygon parts inside a convex hexagon; holes subtracted."""
+    """Area of the polygon parts inside a convex hexagon; holes subtracted.
+
+    Work is done relative to the hexagon's first vertex to keep precision.
+    """
+    origin = hexagon[0].copy()
+    hexagon = hexagon - origin
     total = 0.0
     for rings in parts:
         for i, r in enumerate(rings):
-            pts = ring_xy(r)
+            pts = ring_xy(r) - origin
             if len(pts) > 1 and np.all(pts[0] == pts[-1]):
                 pts = pts[:-1]
             a = abs(signed_area(clip_ring_convex(pts, hexagon)))
@@ -326,6 +332,13 @@ def ring_to_mercator(ring) -> np.ndarray:
     return np.stack([x, y], axis=1).reshape(-1)
 
 
+def point_to_degrees(x: float, y: float) -> tuple[float, float]:
+    """Web-mercator metres to (lon, lat) degrees."""
+    lon = float(np.degrees(x / EARTH_RADIUS))
+    lat = float(np.degrees(2.0 * np.arctan(np.exp(y / EARTH_RADIUS)) - np.pi / 2))
+    return lon, lat
+
+
 def centroid_xy(kind, parts):
     """Area-weighted centroid with holes subtracted; a point is itself; degenerate shapes use the vertex mean."""
     if kind == "Point":

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cityreach.functions import geometry as geo
 from cityreach.functions import geomkernels as gk
-from cityreach.functions import hexgrid
 from cityreach.operators import spatial_join
 from cityreach.operators.ranking import positions_within
 from cityreach.session import reliable_checkpoint, ship_kernels
@@ -133,10 +132,11 @@ def feature_centroids(features: DataFrame, keep: list[str] | None = None) -> Dat
         df.withColumn("tipo_geom_original", F.col("_c.kind"))
         .withColumn("x", F.col("_c.x"))
         .withColumn("y", F.col("_c.y"))
+        .withColumn("lat", F.col("_c.lat"))
+        .withColumn("long", F.col("_c.lon"))
         .drop("_c")
-        .dropDuplicates(["element_type", "osm_id"])
     )
-    return df.withColumn("lat", hexgrid.lat_from_y(F.col("y"))).withColumn("long", hexgrid.lon_from_x(F.col("x")))
+    return df.dropDuplicates(["element_type", "osm_id"])
 
 
 def _partial_hull(it):

@@ -99,7 +99,7 @@ def map_feed(selected: DataFrame, cap: int = MAP_CAP) -> DataFrame:
         lat.isNotNull() & lon.isNotNull() & (lat != 0) & (lon != 0)
         & (lat > lat_lo) & (lat < lat_hi) & (lon > lon_lo) & (lon < lon_hi)
     )
-    return selected.where(usable).orderBy("nro_anuncio", "lat", "long").limit(cap)
+    return selected.where(usable).orderBy(F.asc_nulls_last("nro_anuncio"), "lat", "long").limit(cap)
 
 
 def map_points(spark: SparkSession, root: str) -> DataFrame:
