@@ -146,13 +146,18 @@ def _partial_hull(it):
             yield pd.DataFrame({"x": h[:, 0], "y": h[:, 1]})
 
 
+# Sides of the polygonal disc that grows the hull: the disc lies within 2 mm of a round
+# 100 m buffer, so containment matches a round buffer everywhere but at that margin.
+BUFFER_SIDES = 512
+
+
 def _final_area(distance: float):
     def run(it):
         frames = [pdf for pdf in it if len(pdf)]
         if not frames:
             return
         pts = pd.concat(frames)[["x", "y"]].to_numpy()
-        ring = gk.buffered_hull(pts, distance)
+        ring = gk.buffered_hull(pts, distance, BUFFER_SIDES)
         closed = np.vstack([ring, ring[:1]])
         a = gk.signed_area(ring)
         per = float(np.sum(np.hypot(*(np.diff(closed, axis=0).T))))

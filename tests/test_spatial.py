@@ -248,3 +248,83 @@ def test_centroids_of_points_are_exact(spark, sf0001):
                     ay += s * cy
             lon, lat = to_degrees(ax / at, ay / at)
             assert abs(lon - c.long) < 1e-9 and abs(lat - c.lat) < 1e-9
+
+
+def _layer_polys(rows, id_col, merc=False):
+    out = []
+    for r in rows:
+        g = parse_wkb(r.geometry)
+        if g is None:
+            continue
+        parts = g[1]
+        if merc:
+            parts = [[[to_degrees(*p) for p in ring] for ring in rings] for rings in parts]
+        out.append((getattr(r, id_col), parts, r))
+    return sorted(out, key=lambda t: t[0])
+
+
+def test_enrich_admin_layers_matches_brute_force(spark, sf001):
+    got = {}
+    for r in ads_plan.enrich_admin_layers(spark, sf001).collect():
+        got.setdefault((r.nro_anuncio, r.lat, r.long), []).append((r.barrio, r.comuna_id, r.distrito_simply))
+    nb = _layer_polys(read_table(spark, sf001, "neighbourhoods").collect(), "barrio_id")
+    co = _layer_polys(read_table(spark, sf001, "boroughs").collect(), "comuna_id")
+    zo = _layer_polys(read_table(spark, sf001, "zoning").collect(), "zone_id", merc=True)
+    simp = {r.zone_id: r.distrito_simply for r in layers_plan.simplify_zoning(spark, sf001).collect()}
+
+    def first(polys, lon, lat):
+        for pid, parts, row in polys:
+            if strictly_inside(parts, lon, lat):
+                return pid, row
+        return None, None
+
+    for (nro, lat, lon), vals in got.items():
+        for barrio, comuna, distrito in vals:
+            if lat is None or lon is None:
+                assert (barrio, comuna, distrito) == (None, None, None)
+                continue
+            bid, brow = first(nb, lon, lat)
+            cid, _ = first(co, lon, lat)
+            zid, _ = first(zo, lon, lat)
+            assert (barrio is None) == (bid is None)
+            if bid is not None:
+                assert barrio.lower() == brow.barrio_desc.strip().lower()
+            assert comuna == cid
+            assert distrito == (simp[zid] if zid is not None else None)
+
+
+def test_extract_pois_matches_brute_force(spark, sf001):
+    from cityreach.operators.pois import POI_KEYS
+
+    feats = {}
+    for f in read_table(spark, sf001, "osm_features").collect():
+        feats[(f.element_type, f.osm_id)] = f
+    cents = {(r.element_type, r.osm_id): r for r in pois_plan.centroids(spark, sf001).collect()}
+    nb = [p for _, p, _ in _layer_polys(read_table(spark, sf001, "neighbourhoods").collect(), "barrio_id")]
+    inside = [to_mercator(c.long, c.lat) for c in cents.values() if any(strictly_inside(p, c.long, c.lat) for p in nb)]
+    hull = convex_hull(inside)
+    want = set()
+    for key, f in feats.items():
+        c = cents[key]
+        x, y = to_mercator(c.long, c.lat)
+        # distance to the hull: inside it, or within 100 m of an edge
+        near = strictly_inside([[hull]], x, y) or min(
+            _seg_dist(x, y, hull[i], hull[(i + 1) % len(hull)]) for i in range(len(hull))) < 100 - 0.01
+        far = min(_seg_dist(x, y, hull[i], hull[(i + 1) % len(hull)]) for i in range(len(hull))) > 100 + 0.01
+        for k in POI_KEYS:
+            if f.tags.get(k) is not None or k in f.tags:
+                if near:
+                    want.add((key[0], key[1], k))
+                elif not far:
+                    want.add(("edge",) + key + (k,))
+    got = {(r.element_type, r.osm_id, r.tag) for r in pois_plan.extract_pois(spark, sf001).collect()}
+    edge = {w[1:] for w in want if w[0] == "edge"}
+    core = {w for w in want if w[0] != "edge"}
+    assert core <= got and got <= core | edge
+
+
+def _seg_dist(px, py, a, b):
+    dx, dy = b[0] - a[0], b[1] - a[1]
+    L2 = dx * dx + dy * dy
+    t = 0.0 if L2 == 0 else max(0.0, min(1.0, ((px - a[0]) * dx + (py - a[1]) * dy) / L2))
+    return math.hypot(px - a[0] - t * dx, py - a[1] - t * dy)
