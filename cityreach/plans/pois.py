@@ -129,8 +129,7 @@ def run_poi_tables(spark: SparkSession, root: str, out_dir: str) -> None:
     """Write the POI table, the sub-tag counts and the category table."""
     out = out_dir.rstrip("/")
     write_parquet(extract_pois(spark, root), f"{out}/pois")
-    pts = pois.distill_pois(spark.read.parquet(f"{out}/pois").withColumn("x", F.lit(0.0)).withColumn("y", F.lit(0.0)))
-    counts = pois.subtag_counts(pts)
+    counts = pois.subtag_counts(pois.distill_pois(spark.read.parquet(f"{out}/pois")))
     write_csv(counts, f"{out}/subtag_counts_csv")
     write_csv(pois.categorize(counts), f"{out}/categories_csv")
 
