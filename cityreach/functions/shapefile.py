@@ -1,0 +1,120 @@
+"""Polygon shapefiles inside zip archives, decoded with the standard library and numpy.
+
+Only what polygon layers need is read: the .shp geometry (polygon types 5, 15
+and 25, null shapes), the .dbf attribute table and the optional .cpg encoding
+and .prj text. Rings are grouped into polygons the way the format defines them:
+clockwise rings are outer rings, counter-clockwise rings are holes of the outer
+ring that contains them.
+"""
+
+from __future__ import annotations
+
+import io
+import struct
+import zipfile
+
+import numpy as np
+
+from cityreach.functions import geomkernels as gk
+
+POLYGON_TYPES = {5, 15, 25}
+
+
+def _members(archive: bytes) -> dict[str, bytes]:
+    with zipfile.ZipFile(io.BytesIO(archive)) as z:
+        return {name: z.read(name) for name in z.namelist() if not name.endswith("/")}
+
+
+def _point_in_ring(x: float, y: float, ring: np.ndarray) -> bool:
+    pts = ring.reshape(-1, 2)
+    x1, y1 = pts[:, 0], pts[:, 1]
+    x2, y2 = np.roll(x1, -1), np.roll(y1, -1)
+    spans = (y1 > y) != (y2 > y)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        xa = (x2 - x1) * (y - y1) / (y2 - y1) + x1
+    return bool(np.count_nonzero(spans & (x < xa)) % 2)
+
+
+def group_rings(rings: list[np.ndarray]):
+    """(kind, parts) from shapefile rings: clockwise outers, each followed by the holes inside it."""
+    outers, holes = [], []
+    for r in rings:
+        (outers if gk.signed_area(gk.ring_xy(r)) <= 0 else holes).append(r)
+    parts = [[o] for o in outers]
+    for h in holes:
+        x, y = h[0], h[1]
+        home = next((p for p in parts if _point_in_ring(x, y, p[0])), None)
+        if home is None:
+            parts.append([h])  # a lone counter-clockwise ring is kept as an outer ring
+        else:
+            home.append(h)
+    if not parts:
+        return None
+    return ("Polygon" if len(parts) == 1 else "MultiPolygon"), parts
+
+
+def read_shp(data: bytes) -> list:
+    """Geometries of a .shp file in record order; None for null shapes."""
+    out = []
+    off = 100
+    while off + 8 <= len(data):
+        _, words = struct.unpack_from(">ii", data, off)
+        body = off + 8
+        (stype,) = struct.unpack_from("<i", data, body)
+        if stype in POLYGON_TYPES:
+            n_parts, n_points = struct.unpack_from("<ii", data, body + 36)
+            starts = list(struct.unpack_from(f"<{n_parts}i", data, body + 44))
+            pts = np.frombuffer(data, dtype="<f8", count=2 * n_points, offset=body + 44 + 4 * n_parts)
+            bounds = starts + [n_points]
+            rings = [pts[2 * bounds[i]:2 * bounds[i + 1]].astype(np.float64) for i in range(n_parts)]
+            out.append(group_rings(rings))
+        elif stype == 0:
+            out.append(None)
+        else:
+            raise ValueError(f"unsupported shape type {stype}")
+        off = body + 2 * words
+    return out
+
+
+def read_dbf(data: bytes, encoding: str = "latin-1") -> list[dict]:
+    """Attribute rows of a .dbf file as text (trimmed); deleted rows are dropped."""
+    n_rec, header_len, rec_len = struct.unpack_from("<IHH", data, 4)
+    fields = []
+    off = 32
+    while data[off] != 0x0D:
+        name = data[off:off + 11].split(b"\x00")[0].decode("ascii", "replace")
+        fields.append((name, data[off + 16]))
+        off += 32
+    rows = []
+    for i in range(n_rec):
+        rec = data[header_len + i * rec_len: header_len + (i + 1) * rec_len]
+        if not rec or rec[0:1] == b"*":
+            continue
+        pos = 1
+        row = {}
+        for name, width in fields:
+            text = rec[pos:pos + width].decode(encoding, "replace").strip()
+            row[name] = text if text else None
+            pos += width
+        rows.append(row)
+    return rows
+
+
+def read_archive(archive: bytes):
+    """(attributes, wkb, prj) per record of every polygon shapefile inside a zip archive."""
+    files = _members(archive)
+    out = []
+    for name, shp in sorted(files.items()):
+        if not name.lower().endswith(".shp"):
+            continue
+        stem = name[:-4]
+        dbf = next((v for k, v in files.items() if k.lower() == f"{stem.lower()}.dbf"), None)
+        cpg = next((v for k, v in files.items() if k.lower() == f"{stem.lower()}.cpg"), None)
+        prj = next((v for k, v in files.items() if k.lower() == f"{stem.lower()}.prj"), None)
+        encoding = cpg.decode("ascii", "replace").strip() if cpg else "latin-1"
+        attrs = read_dbf(dbf, encoding) if dbf is not None else []
+        geoms = read_shp(shp)
+        for i, g in enumerate(geoms):
+            wkb = None if g is None else gk.encode_wkb(g[0], g[1])
+            out.append((attrs[i] if i < len(attrs) else {}, wkb, None if prj is None else prj.decode("latin-1")))
+    return out

@@ -15,7 +15,7 @@ from cityreach.operators import population
 from cityreach.plans import pois as pois_plan
 from cityreach.plans.ads import locate_ads
 from cityreach.plans.population import reach_cube
-from cityreach.session import small_side
+from cityreach.session import reliable_checkpoint, small_side
 
 RING_SUFFIX = "_1ring"
 
@@ -46,7 +46,8 @@ def attach_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def consolidated(spark: SparkSession, root: str) -> DataFrame:
     """Located ads without the cell id, with cluster membership and every ring metric."""
-    ads = locate_ads(spark, root)
+    # located ads feed both the membership and the audience joins: written once
+    ads = reliable_checkpoint(locate_ads(spark, root))
     outlines = pois_plan.cluster_hulls(spark, root)
     with_clusters = pois_plan.with_membership(ads, outlines)
     return attach_ring(with_clusters, ring_wide(reach_cube(spark, root))).drop("cell")
@@ -87,3 +88,10 @@ def demographic_profile(spark: SparkSession, root: str, nro: int | None = None)
     else:
         one = wide.where(F.col("nro_anuncio") == F.lit(nro)).limit(1)
     return demographic_rows(one)
+
+
+def run_consolidate(spark: SparkSession, root: str, out_dir: str) -> str:
+    """Write the consolidated table (one wide row per located ad row); overwritten whole on rerun."""
+    from cityreach.sources.tables import write_parquet
+
+    return write_parquet(consolidated(spark, root), f"{out_dir.rstrip('/')}/consolidated_ads")

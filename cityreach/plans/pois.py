@@ -16,6 +16,7 @@ from cityreach.functions import geometry as geo
 from cityreach.operators import dbscan as db
 from cityreach.operators import hulls, layers, pois, spatial_join
 from cityreach.plans.ads import locate_ads, neighbourhood_index
+from cityreach.session import small_side
 from cityreach.sources.tables import read_table, write_csv, write_parquet, write_text
 
 POI_COLUMNS = ["element_type", "osm_id", "tag", "sub_tag", "nombre_osm", "tipo_geom_original", "lat", "long"]
@@ -259,7 +260,7 @@ def membership_by_ad(assigned: DataFrame) -> DataFrame:
 def with_membership(ads: DataFrame, outlines: DataFrame) -> DataFrame:
     """Located ads with cluster_global, cluster_tematico[], macro_category[] (empty arrays if none)."""
     per_ad = membership_by_ad(assign_to_outlines(ads, outlines))
-    j = ads.join(per_ad, "nro_anuncio", "left")
+    j = ads.join(small_side(per_ad), "nro_anuncio", "left")
     empty_l = F.array().cast("array<bigint>")
     empty_s = F.array().cast("array<string>")
     return (

@@ -8,8 +8,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound under which a side is broadcast; above it the join shuffles.
+# Bounds under which a join side is broadcast; above either one the join shuffles.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _shipped: set[str] = set()
 
@@ -54,13 +55,25 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven at most ``max_rows``.
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+               max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows and ``max_bytes``.
 
     The side is first checkpointed into the shared checkpoint folder, so it is
-    computed once: the count reads the written rows and the join reuses them.
-    Larger sides are returned unbroadcast and the join shuffles both inputs.
+    computed once: the check reads the written rows (at most ``max_rows + 1`` of
+    them, measured as JSON text, which over-states binary sizes) and the join
+    reuses them. Larger sides are returned unbroadcast and the join shuffles.
     """
     side = reliable_checkpoint(df)
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
+    return F.broadcast(side) if fits_broadcast(side, max_rows, max_bytes) else side
+
+
+def fits_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``side`` holds at most ``max_rows`` rows and ``max_bytes`` of JSON text."""
+    probe = side.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in side.columns])))), F.lit(0))
+        .alias("bytes"),
+    ).first()
+    return probe["n"] <= max_rows and probe["bytes"] <= max_bytes

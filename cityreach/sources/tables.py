@@ -71,3 +71,46 @@ def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
 def with_load_order(df: DataFrame) -> DataFrame:
     """Attach a stable row order column for operators where 'first' matters."""
     return df.withColumn("_row_order", F.monotonically_increasing_id())
+
+
+def read_geojson_collection(spark: SparkSession, path: str, property_schema: str) -> DataFrame:
+    """Features of GeoJSON FeatureCollection files: ``properties`` struct plus a ``geom`` struct.
+
+    Each file is one JSON document; its features are exploded into rows and their
+    geometries (Polygon or MultiPolygon) parsed into the package's geometry struct.
+    """
+    from cityreach.operators.layers import read_geojson_features
+
+    docs = spark.read.text(path, wholetext=True)
+    feats = docs.select(
+        F.explode(F.from_json(F.get_json_object("value", "$.features"), "array<string>")).alias("value")
+    )
+    return read_geojson_features(feats, property_schema)
+
+
+SHAPEFILE_ROWS = "path string, record int, attributes map<string,string>, geometry binary, prj string"
+
+
+def read_shapefile_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the polygon shapefiles zipped in ``folder``, one task per archive.
+
+    Returns the archive path, the record number, its attributes as text, the
+    geometry as WKB (null for null shapes) and the projection text, if any.
+    """
+    import pandas as pd
+
+    from cityreach.functions import shapefile
+    from cityreach.session import ship_kernels
+
+    ship_kernels()
+
+    def decode(batches):
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                for i, (attrs, wkb, prj) in enumerate(shapefile.read_archive(bytes(content))):
+                    rows.append((path, i, attrs, wkb, prj))
+            yield pd.DataFrame(rows, columns=["path", "record", "attributes", "geometry", "prj"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    return files.select("path", "content").mapInPandas(decode, SHAPEFILE_ROWS)

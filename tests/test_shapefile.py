@@ -1,0 +1,65 @@
+"""Zipped polygon shapefiles read back: attributes, rings grouped into polygons with holes."""
+
+import io
+import struct
+import zipfile
+
+from geomref import parse_wkb
+
+from cityreach.sources.tables import read_shapefile_archives
+
+
+def _shp(records):
+    body = b""
+    for n, rings in enumerate(records, start=1):
+        if rings is None:
+            content = struct.pack("<i", 0)
+        else:
+            pts = [p for r in rings for p in r]
+            starts, k = [], 0
+            for r in rings:
+                starts.append(k)
+                k += len(r)
+            xs = [p[0] for p in pts]
+            ys = [p[1] for p in pts]
+            content = struct.pack("<i4d2i", 5, min(xs), min(ys), max(xs), max(ys), len(rings), len(pts))
+            content += struct.pack(f"<{len(starts)}i", *starts)
+            content += b"".join(struct.pack("<2d", *p) for p in pts)
+        body += struct.pack(">2i", n, len(content) // 2) + content
+    header = struct.pack(">7i", 9994, 0, 0, 0, 0, 0, (100 + len(body)) // 2) + struct.pack("<2i", 1000, 5)
+    header += struct.pack("<8d", 0, 0, 0, 0, 0, 0, 0, 0)
+    return header + body
+
+
+def _dbf(names, rows, width=20):
+    n = len(names)
+    header_len = 32 + 32 * n + 1
+    rec_len = 1 + width * n
+    out = struct.pack("<BBBBIHH20x", 3, 24, 1, 1, len(rows), header_len, rec_len)
+    for name in names:
+        out += name.encode().ljust(11, b"\x00") + b"C" + b"\x00" * 4 + bytes([width, 0]) + b"\x00" * 14
+    out += b"\x0d"
+    for r in rows:
+        out += b" " + b"".join(v.encode("utf-8").ljust(width) for v in r)
+    return out + b"\x1a"
+
+
+def test_zipped_shapefile_round_trip(spark, scratch_dir):
+    outer = [(0.0, 0.0), (0.0, 10.0), (10.0, 10.0), (10.0, 0.0), (0.0, 0.0)]  # clockwise
+    hole = [(2.0, 2.0), (4.0, 2.0), (4.0, 4.0), (2.0, 4.0), (2.0, 2.0)]  # counter-clockwise
+    other = [(20.0, 0.0), (20.0, 5.0), (25.0, 5.0), (20.0, 0.0)]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("radios.shp", _shp([[outer, hole], [outer, other], None]))
+        z.writestr("radios.dbf", _dbf(["COD", "NOMBRE"], [["020010101", "Núñez"], ["020010102", "B"], ["x", "C"]]))
+        z.writestr("radios.cpg", "UTF-8")
+    with open(f"{scratch_dir}/radios.zip", "wb") as fh:
+        fh.write(buf.getvalue())
+    rows = sorted(read_shapefile_archives(spark, scratch_dir).collect(), key=lambda r: r.record)
+    assert [r.attributes["COD"] for r in rows] == ["020010101", "020010102", "x"]
+    assert rows[0].attributes["NOMBRE"] == "Núñez"
+    kind, parts = parse_wkb(rows[0].geometry)
+    assert kind == "Polygon" and len(parts[0]) == 2
+    kind, parts = parse_wkb(rows[1].geometry)
+    assert kind == "MultiPolygon" and len(parts) == 2
+    assert rows[2].geometry is None

@@ -328,3 +328,34 @@ def _seg_dist(px, py, a, b):
     L2 = dx * dx + dy * dy
     t = 0.0 if L2 == 0 else max(0.0, min(1.0, ((px - a[0]) * dx + (py - a[1]) * dy) / L2))
     return math.hypot(px - a[0] - t * dx, py - a[1] - t * dy)
+
+
+def test_geojson_collection_reader(spark, scratch_dir):
+    from cityreach.sources.tables import read_geojson_collection
+
+    doc = ('{"type": "FeatureCollection", "features": ['
+           '{"type": "Feature", "properties": {"comuna_id": 1, "comuna_desc": "COMUNA 1"}, '
+           '"geometry": {"type": "Polygon", "coordinates": [[[-58.4, -34.6], [-58.3, -34.6], [-58.3, -34.5], [-58.4, -34.6]]]}},'
+           '{"type": "Feature", "properties": {"comuna_id": 2, "comuna_desc": "COMUNA 2"}, '
+           '"geometry": {"type": "MultiPolygon", "coordinates": [[[[0, 0], [1, 0], [1, 1], [0, 0]]], [[[2, 2], [3, 2], [3, 3], [2, 2]]]]}}'
+           ']}')
+    with open(f"{scratch_dir}/layer.geojson", "w") as fh:
+        fh.write(doc)
+    rows = sorted(read_geojson_collection(spark, f"{scratch_dir}/layer.geojson",
+                                          "comuna_id bigint, comuna_desc string").collect(),
+                  key=lambda r: r.properties.comuna_id)
+    assert [r.properties.comuna_desc for r in rows] == ["COMUNA 1", "COMUNA 2"]
+    assert rows[0].geom.kind == "Polygon" and rows[0].geom.parts[0][0][:2] == [-58.4, -34.6]
+    assert rows[1].geom.kind == "MultiPolygon" and len(rows[1].geom.parts) == 2
+
+
+def test_small_side_checks_rows_and_bytes(spark):
+    from cityreach.session import fits_broadcast, small_side
+
+    df = spark.range(100).withColumn("pad", F.lit("x" * 100))
+    assert fits_broadcast(df)
+    assert not fits_broadcast(df, max_rows=10)
+    assert not fits_broadcast(df, max_bytes=1000)
+    joined = df.join(small_side(df.select("id")), "id")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 100
