@@ -164,3 +164,88 @@ def cells_covering_box(minx: Column, miny: Column, maxx: Column, maxy: Column,
         return F.transform(F.sequence(qmin, qmax), lambda q: _pack(resolution, q, r))
 
     return F.flatten(F.transform(F.sequence(rmin, rmax), row))
+
+
+# ---------------------------------------------------------------- staged DataFrame forms
+# The column functions above inline every intermediate wherever it is used, which
+# multiplies the work per row; these forms add each intermediate once as a column
+# (the optimizer keeps such projections apart when a value is used more than once).
+def _staged_cell(df, x: str, y: str, out: str, resolution: int, valid):
+    s = edge_length(resolution)
+    tmp = ["_hx_qf", "_hx_rf", "_hx_sf", "_hx_rq", "_hx_rr", "_hx_rs", "_hx_dq", "_hx_dr", "_hx_ds", "_hx_q", "_hx_r"]
+    c = F.col
+    df = df.withColumn("_hx_qf", (c(x) * F.lit(_SQRT3 / 3.0) - c(y) / F.lit(3.0)) / F.lit(s))
+    df = df.withColumn("_hx_rf", c(y) * F.lit(2.0 / 3.0) / F.lit(s))
+    df = df.withColumn("_hx_sf", -c("_hx_qf") - c("_hx_rf"))
+    for a, b in (("q", "qf"), ("r", "rf"), ("s", "sf")):
+        df = df.withColumn(f"_hx_r{a}", F.floor(c(f"_hx_{b}") + F.lit(0.5)))
+    for a, b in (("q", "qf"), ("r", "rf"), ("s", "sf")):
+        df = df.withColumn(f"_hx_d{a}", F.abs(c(f"_hx_r{a}") - c(f"_hx_{b}")))
+    q_wins = (c("_hx_dq") > c("_hx_dr")) & (c("_hx_dq") > c("_hx_ds"))
+    df = df.withColumn("_hx_q", F.when(q_wins, -c("_hx_rr") - c("_hx_rs")).otherwise(c("_hx_rq")).cast("long"))
+    df = df.withColumn("_hx_r", F.when(q_wins, c("_hx_rr")).when(c("_hx_dr") > c("_hx_ds"), -c("_hx_rq") - c("_hx_rs"))
+                       .otherwise(c("_hx_rr")).cast("long"))
+    df = df.withColumn(out, F.when(valid, _pack(resolution, c("_hx_q"), c("_hx_r"))))
+    return df.drop(*tmp)
+
+
+def with_cell(df, lat: str, lon: str, out: str = "cell", resolution: int = BASE_RESOLUTION):
+    """Adds ``out``: the cell of WGS84 point (lat, lon); null when either is null or NaN."""
+    ok = F.col(lat).isNotNull() & F.col(lon).isNotNull() & ~F.isnan(F.col(lat)) & ~F.isnan(F.col(lon))
+    df = df.withColumn("_hx_x", F.when(ok, mercator_x(F.col(lon)))).withColumn("_hx_y", F.when(ok, mercator_y(F.col(lat))))
+    return _staged_cell(df, "_hx_x", "_hx_y", out, resolution, F.col("_hx_x").isNotNull()).drop("_hx_x", "_hx_y")
+
+
+def with_centre(df, cell: str, x_out: str, y_out: str, resolution: int = BASE_RESOLUTION):
+    """Adds the mercator centre of a cell id at ``resolution``; invalid ids or other resolutions give null."""
+    df = df.withColumn("_hx_n", F.conv(F.col(cell), 16, 10).try_cast("long"))
+    n = F.col("_hx_n")
+    valid = (n.isNotNull() & (F.shiftright(n, 52) == F.lit(resolution)) & (F.lower(F.hex(n)) == F.col(cell))
+             & F.col(cell).rlike("^[0-9a-f]+$"))
+    df = df.withColumn("_hx_ok", F.coalesce(valid, F.lit(False)))
+    df = df.withColumn("_hx_cq", F.shiftright(n, 26).bitwiseAND(F.lit((1 << 26) - 1)) - F.lit(_OFFSET))
+    df = df.withColumn("_hx_cr", n.bitwiseAND(F.lit((1 << 26) - 1)) - F.lit(_OFFSET))
+    s = F.lit(edge_length(resolution))
+    df = df.withColumn(x_out, F.when(F.col("_hx_ok"), s * F.lit(_SQRT3) * (F.col("_hx_cq") + F.col("_hx_cr") / F.lit(2.0))))
+    df = df.withColumn(y_out, F.when(F.col("_hx_ok"), s * F.lit(1.5) * F.col("_hx_cr")))
+    return df.drop("_hx_n", "_hx_ok", "_hx_cq", "_hx_cr")
+
+
+def with_parent(df, cell: str, out: str, resolution: int, parent_resolution: int):
+    """Adds ``out``: the cell at ``parent_resolution`` holding the centre of ``cell``; invalid ids give null."""
+    df = with_centre(df, cell, "_hx_px", "_hx_py", resolution)
+    df = _staged_cell(df, "_hx_px", "_hx_py", out, parent_resolution, F.col("_hx_px").isNotNull())
+    return df.drop("_hx_px", "_hx_py")
+
+
+def with_axial(df, cell: str, prefix: str = "_ax"):
+    """Adds ``{prefix}_res``, ``{prefix}_q``, ``{prefix}_r`` of a cell id, all null when it is invalid."""
+    df = df.withColumn(f"{prefix}_n", F.conv(F.col(cell), 16, 10).try_cast("long"))
+    n = F.col(f"{prefix}_n")
+    valid = F.coalesce(n.isNotNull() & F.shiftright(n, 52).between(0, 15) & (F.lower(F.hex(n)) == F.col(cell))
+                       & F.col(cell).rlike("^[0-9a-f]+$"), F.lit(False))
+    df = df.withColumn(f"{prefix}_res", F.when(valid, F.shiftright(n, 52)))
+    df = df.withColumn(f"{prefix}_q", F.when(valid, F.shiftright(n, 26).bitwiseAND(F.lit((1 << 26) - 1)) - F.lit(_OFFSET)))
+    df = df.withColumn(f"{prefix}_r", F.when(valid, n.bitwiseAND(F.lit((1 << 26) - 1)) - F.lit(_OFFSET)))
+    return df.drop(f"{prefix}_n")
+
+
+def disk_from_axial(res: Column, q: Column, r: Column, k: int = 1) -> Column:
+    """Array of the cell ids within ``k`` steps of axial (q, r), the cell itself included."""
+    offsets = [(dq, dr) for dq in range(-k, k + 1) for dr in range(-k, k + 1) if abs(dq + dr) <= k]
+    members = [
+        F.lower(F.hex(F.shiftleft(res, 52) + F.shiftleft(q + F.lit(dq + _OFFSET), 26) + (r + F.lit(dr + _OFFSET))))
+        for dq, dr in offsets
+    ]
+    return F.when(q.isNotNull(), F.array(*members))
+
+
+def boundary_from_centre(cx: Column, cy: Column, resolution: int = BASE_RESOLUTION) -> Column:
+    """Closed counter-clockwise hexagon ring [x0, y0, ...] around a mercator centre."""
+    s = edge_length(resolution)
+    coords = []
+    for k in list(range(6)) + [0]:
+        ang = math.radians(30 + 60 * k)
+        coords.append(cx + F.lit(s * math.cos(ang)))
+        coords.append(cy + F.lit(s * math.sin(ang)))
+    return F.when(cx.isNotNull(), F.array(*coords))

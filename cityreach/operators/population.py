@@ -59,13 +59,15 @@ def in_city(department: Column) -> Column:
 
 
 def locate_trips(legs: DataFrame) -> DataFrame:
-    return legs.select(
+    df = legs.select(
         "leg_id",
         in_city(F.col("departamento_origen_viaje")).alias("origen_caba"),
         in_city(F.col("departamento_destino_viaje")).alias("destino_caba"),
-        hexgrid.cell_of(F.col("latitud_origen_viaje"), F.col("longitud_origen_viaje")).alias("origen_cell"),
-        hexgrid.cell_of(F.col("latitud_destino_viaje"), F.col("longitud_destino_viaje")).alias("destino_cell"),
+        "latitud_origen_viaje", "longitud_origen_viaje", "latitud_destino_viaje", "longitud_destino_viaje",
     )
+    df = hexgrid.with_cell(df, "latitud_origen_viaje", "longitud_origen_viaje", "origen_cell")
+    df = hexgrid.with_cell(df, "latitud_destino_viaje", "longitud_destino_viaje", "destino_cell")
+    return df.select("leg_id", "origen_caba", "destino_caba", "origen_cell", "destino_cell")
 
 
 def stack_trip_ends(legs: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def kept_ends(ends: DataFrame) -> DataFrame:
     A min over structs is associative and commutative, so partial aggregation
     bounds heavy cards map-side and results can be merged batch by batch.
     """
-    ends = ends.withColumn("cell", hexgrid.cell_of(F.col("lat"), F.col("long"))).where(F.col("cell").isNotNull())
+    ends = hexgrid.with_cell(ends, "lat", "long", "cell").where(F.col("cell").isNotNull())
     return ends.groupBy("cell", "id_tarjeta").agg(
         F.min(
             F.struct(
@@ -179,8 +181,8 @@ def polyfill(neighbourhoods_4326: DataFrame, index: DataFrame) -> DataFrame:
     cand = boxes.select(
         F.explode(hexgrid.cells_covering_box(bb["minx"], bb["miny"], bb["maxx"], bb["maxy"])).alias("cell")
     ).distinct()
-    lat, lon = hexgrid.centre_latlon(F.col("cell"))
-    cand = cand.withColumn("_lat", lat).withColumn("_lon", lon)
+    cand = hexgrid.with_centre(cand, "cell", "_cx", "_cy")
+    cand = cand.withColumn("_lat", hexgrid.lat_from_y(F.col("_cy"))).withColumn("_lon", hexgrid.lon_from_x(F.col("_cx")))
     hit = spatial_join.any_within(cand, index, "_in", lat="_lat", lon="_lon")
     return hit.where("_in").select("cell")
 
@@ -210,9 +212,10 @@ def overlay_cells(tracts_4326: DataFrame, city_cells: DataFrame) -> DataFrame:
         F.explode(hexgrid.cells_covering_box(bb["minx"], bb["miny"], bb["maxx"], bb["maxy"])).alias("cell"),
     )
     cand = cand.join(small_side(city_cells), "cell", "left_semi")
-    cx, cy = hexgrid.centre_xy(F.col("cell"))
+    cand = hexgrid.with_centre(cand, "cell", "_cx", "_cy")
     clip = F.pandas_udf(_clip_batch, "double")
-    cand = cand.withColumn("_piece", clip(F.col("_mparts"), cx, cy, F.lit(hexgrid.edge_length(hexgrid.BASE_RESOLUTION))))
+    cand = cand.withColumn("_piece", clip(F.col("_mparts"), F.col("_cx"), F.col("_cy"),
+                                          F.lit(hexgrid.edge_length(hexgrid.BASE_RESOLUTION))))
     cand = cand.where(F.col("_piece") > 0)
     weight = F.when(F.col("_tarea") > 0, F.least(F.col("_piece") / F.col("_tarea"), F.lit(1.0))).otherwise(F.lit(0.0))
     return cand.select("cell", "cod_indec", weight.alias("weight"))
@@ -262,7 +265,9 @@ def kring_reach(cube: DataFrame, k: int = 1) -> DataFrame:
     Computed on the long cube: each row is sent to the centres around it, then
     summed per (centre, band). Centres are only cells holding data in any band.
     """
-    spread = cube.select(F.explode(hexgrid.disk(F.col("cell"), k)).alias("centre"), "tramo_edad", *REACH_COLUMNS)
+    ax = hexgrid.with_axial(cube, "cell")
+    ring = hexgrid.disk_from_axial(F.col("_ax_res"), F.col("_ax_q"), F.col("_ax_r"), k)
+    spread = ax.select(F.explode(ring).alias("centre"), "tramo_edad", *REACH_COLUMNS)
     centres = cube.select(F.col("cell").alias("centre")).distinct()
     spread = spread.join(centres, "centre", "left_semi")
     return spread.groupBy(F.col("centre").alias("cell"), "tramo_edad").agg(

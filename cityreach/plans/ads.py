@@ -68,7 +68,7 @@ def locate(register: DataFrame, cache: DataFrame, neighbourhoods: DataFrame, bor
     """Located ads: cleaned, geocoded from the cache, with cell and administrative areas."""
     pts = cleaned_points(register)
     pts = ads.backfill_coordinates(pts, cache)
-    pts = pts.withColumn("cell", hexgrid.cell_of(F.col("lat"), F.col("long")))
+    pts = hexgrid.with_cell(pts, "lat", "long", "cell")
     pts = spatial_join.locate_first(pts, neighbourhood_index(neighbourhoods), {"barrio_desc": "_barrio_desc"})
     pts = pts.withColumn("barrio", tx.title_case(F.trim(F.col("_barrio_desc"))))
     pts = spatial_join.locate_first(pts, borough_index(boroughs), {"_pid": "comuna_id"})
@@ -159,7 +159,7 @@ def exclusion_audit_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def index_cells(spark: SparkSession, root: str) -> DataFrame:
     pts = ads.flag_bad_coordinates(read_table(spark, root, "ad_register"))
-    return pts.select("nro_anuncio", "lat", "long", hexgrid.cell_of(F.col("lat"), F.col("long")).alias("cell"))
+    return hexgrid.with_cell(pts, "lat", "long", "cell").select("nro_anuncio", "lat", "long", "cell")
 
 
 def join_within(spark: SparkSession, root: str) -> DataFrame:

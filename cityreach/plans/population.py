@@ -39,7 +39,7 @@ def parent_cells(spark: SparkSession, root: str) -> DataFrame:
     cells = population.locate_trips(read_table(spark, root, "trip_legs")).select(
         F.col("origen_cell").alias("cell")
     ).where(F.col("cell").isNotNull()).distinct()
-    return cells.select("cell", hexgrid.parent(F.col("cell"), hexgrid.BASE_RESOLUTION, PARENT_RESOLUTION).alias("parent"))
+    return hexgrid.with_parent(cells, "cell", "parent", hexgrid.BASE_RESOLUTION, PARENT_RESOLUTION)
 
 
 def census_by_age(spark: SparkSession, root: str) -> DataFrame:
@@ -63,8 +63,8 @@ def polyfill(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_polygons(spark: SparkSession, root: str) -> DataFrame:
     """Hexagon polygons of the city cells, in degrees, as WKB."""
-    cells = city_cells(spark, root)
-    ring = hexgrid.boundary_xy(F.col("cell"))
+    cells = hexgrid.with_centre(city_cells(spark, root), "cell", "_cx", "_cy")
+    ring = hexgrid.boundary_from_centre(F.col("_cx"), F.col("_cy"))
     parts = geo.parts_to_degrees(F.array(F.array(ring)))
     return cells.select("cell", geo.to_wkb(F.struct(F.lit("Polygon").alias("kind"), parts.alias("parts"))).alias("geometry"))
 
