@@ -38,7 +38,10 @@ FEMALE_PER_100_MALE = [97, 97, 97, 101, 108, 109, 108, 106, 110, 115, 118, 123,
 CUBE_BANDS = CENSUS_BANDS + [UNKNOWN_BAND]
 MERGED_INTO_TOP = ["100 A 104", "105 Y MÁS"]
 
-WEIGHT_DECIMAL = "decimal(30,10)"
+# Exact decimal types for summed weights: trip weights (up to 1e10, 8 decimals) and area shares
+# (at most 1, 12 decimals). Both fit in 18 digits, so Spark keeps them as longs, not big decimals.
+RIDER_WEIGHT = "decimal(18,8)"
+AREA_WEIGHT = "decimal(18,12)"
 
 
 # ---------------------------------------------------------------- riders
@@ -102,7 +105,7 @@ def kept_ends(ends: DataFrame) -> DataFrame:
         F.min(
             F.struct(
                 "end_order", "id_viaje", "id_etapa", "leg_id",
-                F.col("factor_expansion_viaje").cast(WEIGHT_DECIMAL).alias("w"),
+                F.col("factor_expansion_viaje").cast(RIDER_WEIGHT).alias("w"),
                 "tramo_edad", "genero",
             )
         ).alias("k")
@@ -224,10 +227,10 @@ def overlay_cells(tracts_4326: DataFrame, city_cells: DataFrame) -> DataFrame:
 def areal_interpolation(weights: DataFrame, by_sex: DataFrame) -> DataFrame:
     """Residents per (cell, band): weighted sums as decimals, rounded half to even once per cell."""
     j = weights.join(by_sex, weights["cod_indec"] == by_sex["id_geo"], "inner")
-    wt = F.col("weight").cast(WEIGHT_DECIMAL)
+    wt = F.col("weight").cast(AREA_WEIGHT)
     agg = j.groupBy("cell", "tramo_edad").agg(
-        F.sum(F.col("total").cast(WEIGHT_DECIMAL) * wt).alias("_t"),
-        F.sum(F.col("hombres").cast(WEIGHT_DECIMAL) * wt).alias("_h"),
+        F.sum(F.col("total").cast("decimal(18,0)") * wt).alias("_t"),
+        F.sum(F.col("hombres").cast("decimal(18,0)") * wt).alias("_h"),
     )
     total = F.bround(F.col("_t"), 0).cast("long")
     men = F.bround(F.col("_h"), 0).cast("long")
