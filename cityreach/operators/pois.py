@@ -238,7 +238,7 @@ def category_totals(categorized: DataFrame) -> DataFrame:
 def category_codes(categorized_pois: DataFrame) -> DataFrame:
     """Dense 0-based codes of the categories present, in code-point order."""
     cats = categorized_pois.select("macro_category", F.lit(0).alias("_g")).distinct()
-    return positions_within(cats, "_g", "macro_category", "code").select("macro_category", "code")
+    return positions_within(cats, "_g", "macro_category", "code").select("macro_category", F.col("code").cast("int").alias("code"))
 
 
 def wkt_points(pois: DataFrame) -> DataFrame:

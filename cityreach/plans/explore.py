@@ -61,7 +61,7 @@ def facet_values(located: DataFrame) -> DataFrame:
     vals = located.select(F.explode(pairs).alias("p")).select("p.facet", "p.value").where(
         F.col("value").isNotNull()
     ).distinct()
-    return positions_within(vals, "facet", "value").select("facet", "value", "position")
+    return positions_within(vals, "facet", "value").select("facet", "value", F.col("position").cast("int").alias("position"))
 
 
 def facet_options(spark: SparkSession, root: str) -> DataFrame:
