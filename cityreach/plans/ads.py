@@ -8,8 +8,6 @@ as a whole).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -313,7 +311,8 @@ def upsert_cache(cache: DataFrame, batch: DataFrame, key: str = "address") -> Da
     return cache.join(batch.select(key), key, "left_anti").select(*cols).unionByName(batch.select(*cols))
 
 
-SEED_TIMESTAMP = dt.datetime(2024, 4, 1, 0, 0, 0)
+# Write time given to seeded cache rows, in the session time zone.
+SEED_TIMESTAMP = "2024-04-01 00:00:00"
 
 
 def seed_batch(register: DataFrame) -> DataFrame:
@@ -333,7 +332,7 @@ def seed_batch(register: DataFrame) -> DataFrame:
         F.col("_b.long").alias("long"),
         F.col("address_key").alias("found_address"),
         F.lit(None).cast("string").alias("raw_response"),
-        F.lit(SEED_TIMESTAMP).cast("timestamp").alias("cached_at"),
+        F.to_timestamp(F.lit(SEED_TIMESTAMP)).alias("cached_at"),
     )
 
 

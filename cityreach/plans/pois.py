@@ -7,8 +7,6 @@ whole, so a rerun after a stop gives the same tables.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from cityreach.sources.tables import read_table, write_csv, write_parquet, write
 POI_COLUMNS = ["element_type", "osm_id", "tag", "sub_tag", "nombre_osm", "tipo_geom_original", "lat", "long"]
 POI_KEY = ["element_type", "osm_id", "tag"]
 # Features fetched before this instant make up the POI cache of the incremental refresh.
-CACHE_CUTOFF = dt.datetime(2024, 2, 1)
+CACHE_CUTOFF = "2024-02-01 00:00:00"
 CACHED_KEYS = ["amenity", "shop", "leisure"]
 GLOBAL_SCOPE = "global"
 
@@ -73,7 +71,7 @@ def extract_pois(spark: SparkSession, root: str) -> DataFrame:
 def refresh_pois(spark: SparkSession, root: str) -> DataFrame:
     """POI cache of early features refreshed with the keys it lacks, extracted from all features."""
     feats = read_table(spark, root, "osm_features")
-    early = feats.where(F.col("fetched_at") < F.lit(CACHE_CUTOFF))
+    early = feats.where(F.col("fetched_at") < F.to_timestamp(F.lit(CACHE_CUTOFF)))
     cache = extract_from(spark, root, early, CACHED_KEYS).select(*POI_COLUMNS)
     missing = [k for k in pois.POI_KEYS if k not in CACHED_KEYS]
     fresh = extract_from(spark, root, feats, missing).select(*POI_COLUMNS)

@@ -114,3 +114,11 @@ def read_shapefile_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
     return files.select("path", "content").mapInPandas(decode, SHAPEFILE_ROWS)
+
+
+def read_register_csv(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
+    """An ad register exported as CSV: every column as text, column names normalised.
+
+    The separator is detected from the header when not given (',' or ';').
+    """
+    return normalize_columns(read_csv_text(spark, path, sep))

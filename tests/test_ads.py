@@ -142,3 +142,28 @@ def test_located_ads_keep_every_kept_row(spark, sf001):
     located = plan.locate_ads(spark, sf001)
     assert located.count() == ads.kept_rows(reg).count()
     assert located.columns == plan.LOCATED_COLUMNS
+
+
+def test_register_from_csv_with_semicolons_and_other_address_columns(spark, scratch_dir):
+    from cityreach.plans.ads import geocode_from_cache
+    from cityreach.sources.tables import read_register_csv
+
+    # made-up register rows for the test, in the dirty export format
+    text = "\n".join([
+        "NRO ANUNCIO;TIPO;DOMICILIO_CALLE;DOMICILIO_ALTURA;CLASE;CARACTERISTICA;METROS;FECHA_ALTA_ANUNCIO",
+        "1001;PANTALLA LED;AV. CORRIENTES;1000.0;LED;SIMPLE;10,5;2023-01-01",
+        "1002;Cartel Saliente;Rivadavia;2000.0;FRONTAL;DOBLE;5.2;2023-02-01",
+        "1003;Mobiliario Urbano;Avda Santa Fe;;TEST;NULL;;invalid-date",
+    ])
+    with open(f"{scratch_dir}/register.csv", "w") as fh:
+        fh.write(text + "\n")
+    reg = read_register_csv(spark, f"{scratch_dir}/register.csv")
+    assert reg.columns[:3] == ["nro_anuncio", "tipo", "domicilio_calle"]
+    assert reg.count() == 3
+    cache = spark.createDataFrame(
+        [("avenida corrientes 1000, ciudad de buenos aires, argentina", -34.6037, -58.3816, None)],
+        "address string, lat double, long double, found_address string")
+    got = {r.address: r for r in geocode_from_cache(reg, cache).collect()}
+    hit = got["avenida corrientes 1000, ciudad de buenos aires, argentina"]
+    assert hit.hit and hit.found_address == hit.address and hit.n_ads == 1
+    assert not got["avenida santa fe , ciudad de buenos aires, argentina"].hit
