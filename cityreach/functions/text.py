@@ -56,8 +56,11 @@ def title_case(c: Column) -> Column:
 
 
 def normalize_street(c: Column) -> Column:
-    """Title-case a street name, expand or remove abbreviations and collapse white space."""
-    out = title_case(c)
+    """Title-case a street name, expand or remove abbreviations and collapse white space.
+
+    White space is collapsed before the rules too, so two-word rules match whatever the spacing.
+    """
+    out = F.regexp_replace(title_case(c), r"(?U)\s+", " ")
     for pattern, repl in STREET_RULES:
         out = F.regexp_replace(out, F.lit("(?U)" + pattern), F.lit(repl))
     return F.trim(F.regexp_replace(out, r"(?U)\s+", " "))
