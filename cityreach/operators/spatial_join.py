@@ -80,6 +80,28 @@ def locate_first(
     return df.drop("_matches")
 
 
+def locate_first_per_layer(
+    points: DataFrame,
+    index: DataFrame,
+    per_layer: dict[str, dict[str, str]],
+    lat: str = "lat",
+    lon: str = "long",
+    bucket: float = DEFAULT_BUCKET_DEG,
+) -> DataFrame:
+    """Like ``locate_first`` over an index holding several layers (attribute ``layer``).
+
+    ``per_layer`` maps a layer name to its attribute-to-column map; each layer's
+    lowest-id containing polygon is looked up in the same matches array, so the
+    points meet the index once.
+    """
+    df = _with_matches(points, index, lat, lon, bucket)
+    for layer, attrs in per_layer.items():
+        first = F.get(F.filter(F.col("_matches"), lambda p: p["layer"] == F.lit(layer)), 0)
+        for src, dst in attrs.items():
+            df = df.withColumn(dst, first["pid"] if src == "_pid" else first[src])
+    return df.drop("_matches")
+
+
 def join_within(
     points: DataFrame,
     index: DataFrame,

@@ -40,6 +40,25 @@ def zoning_index(zoning: DataFrame) -> DataFrame:
     return spatial_join.layer_index(df, "zone_id", ["distrito_simply"])
 
 
+def admin_index(neighbourhoods: DataFrame, boroughs: DataFrame, zoning: DataFrame) -> DataFrame:
+    """One bucket index over the three administrative layers (attributes layer and label).
+
+    Labels: the raw neighbourhood name, none for boroughs, the zoning district family.
+    One index means one size check, one broadcast and one join for all three layers.
+    """
+    def part(layer: DataFrame, name: str, id_col: str, label) -> DataFrame:
+        df = layers.reproject_to_4326(layers.decoded(layer))
+        return df.select(F.col(id_col).cast("long").alias("pid"), F.lit(name).alias("layer"),
+                         label.cast("string").alias("label"), "geom")
+
+    stacked = (
+        part(neighbourhoods, "barrio", "barrio_id", F.col("barrio_desc"))
+        .unionByName(part(boroughs, "comuna", "comuna_id", F.lit(None)))
+        .unionByName(part(zoning, "zoning", "zone_id", layers.simplify_zoning_code(F.col("distrito"))))
+    )
+    return spatial_join.layer_index(stacked, "pid", ["layer", "label"])
+
+
 # ---------------------------------------------------------------- core flow
 def cleaned_points(register: DataFrame) -> DataFrame:
     """Kept register rows, cleaned, with parsed coordinates, flag and address key.
@@ -67,11 +86,12 @@ def locate(register: DataFrame, cache: DataFrame, neighbourhoods: DataFrame, bor
     pts = cleaned_points(register)
     pts = ads.backfill_coordinates(pts, cache)
     pts = hexgrid.with_cell(pts, "lat", "long", "cell")
-    pts = spatial_join.locate_first(pts, neighbourhood_index(neighbourhoods), {"barrio_desc": "_barrio_desc"})
-    pts = pts.withColumn("barrio", tx.title_case(F.trim(F.col("_barrio_desc"))))
-    pts = spatial_join.locate_first(pts, borough_index(boroughs), {"_pid": "comuna_id"})
-    pts = spatial_join.locate_first(pts, zoning_index(zoning), {"distrito_simply": "distrito_simply"})
-    return pts
+    pts = spatial_join.locate_first_per_layer(pts, admin_index(neighbourhoods, boroughs, zoning), {
+        "barrio": {"label": "_barrio_desc"},
+        "comuna": {"_pid": "comuna_id"},
+        "zoning": {"label": "distrito_simply"},
+    })
+    return pts.withColumn("barrio", tx.title_case(F.trim(F.col("_barrio_desc"))))
 
 
 def _inputs(spark: SparkSession, root: str):
