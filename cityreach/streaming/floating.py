@@ -8,13 +8,15 @@ late rows are simply rows in a later file. Each micro-batch:
 2. merges the candidates into the kept-end table with the same minimum, which
    is associative, commutative and idempotent, so arrival order, lateness and
    repeated rows cannot change the result;
-3. recomputes the (cell, band) rider sums only for the cells the batch touched
-   and replaces those cells' rows of the output table.
-
-Both tables are written as a new version per micro-batch id, under the output
-folder, followed by a row in a commit log. A batch that is replayed after a
-stop reads the last version committed before it and overwrites its own
-version, so a restart from the streaming checkpoint gives the same tables.
+3. recomputes the (cell, band) rider sums of the cells in the touched buckets.
+
+Both tables are partitioned by a hash bucket of the cell, and a batch replaces
+only the buckets it touched (dynamic partition overwrite), so a small late batch
+rewrites a small part of the state. New bucket contents are staged first, since
+a table cannot be overwritten while it is being read. A batch replayed after a
+stop merges its candidates again into whatever the interrupted run left, which
+the idempotent minimum makes harmless, so a restart from the streaming
+checkpoint gives the same tables.
 """
 
 from __future__ import annotations
@@ -26,60 +28,59 @@ from cityreach.operators import population
 
 KEPT = "kept_ends"
 OUTPUT = "riders"
-COMMITS = "_commits"
+STAGING = "_staging"
+BUCKETS = 64
 
 
-def _version(out: str, table: str, batch_id: int) -> str:
-    return f"{out}/{table}/batch={batch_id}"
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("cell"), F.lit(buckets)).cast("int")
 
 
-def last_committed(spark: SparkSession, out: str, before: int | None = None) -> int | None:
-    """Highest batch id whose versions are complete (optionally below ``before``); None if none."""
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(f"{out}/{COMMITS}")
-    except Exception:  # no batch has committed yet
+        return spark.read.parquet(path)
+    except Exception:  # the table is written by the first micro-batch
         return None
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    row = log.agg(F.max("batch_id")).first()
-    return None if row is None or row[0] is None else int(row[0])
+
+
+def _replace_buckets(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def current_output(spark: SparkSession, out: str) -> DataFrame:
-    """The output table as of the last committed micro-batch."""
-    last = last_committed(spark, out)
-    if last is None:
-        raise RuntimeError(f"no committed micro-batch under {out}")
-    return spark.read.parquet(_version(out, OUTPUT, last))
-
-
-def merge_batch(spark: SparkSession, legs: DataFrame, batch_id: int, out: str) -> None:
-    """Fold one micro-batch of trip legs into the kept ends and the output table."""
-    candidates = population.kept_ends(population.stack_trip_ends(legs))
-    prev = last_committed(spark, out, before=batch_id)
-    if prev is None:
+    """The riders table as of the last completed micro-batch."""
+    table = _read_or_none(spark, f"{out}/{OUTPUT}")
+    if table is None:
+        raise RuntimeError(f"no micro-batch has completed under {out}")
+    return table.drop("bucket")
+
+
+def merge_batch(spark: SparkSession, legs: DataFrame, out: str, buckets: int = BUCKETS) -> None:
+    """Fold one micro-batch of trip legs into the kept ends and the riders table."""
+    candidates = population.kept_ends(population.stack_trip_ends(legs)).withColumn("bucket", _bucket(buckets))
+    staged_candidates = f"{out}/{STAGING}/candidates"
+    candidates.write.mode("overwrite").parquet(staged_candidates)
+    candidates = spark.read.parquet(staged_candidates)
+    touched = candidates.select("bucket").distinct()
+    old = _read_or_none(spark, f"{out}/{KEPT}")
+    if old is None:
         kept = candidates
-        output_old = None
-    else:
-        old = spark.read.parquet(_version(out, KEPT, prev))
-        kept = old.unionByName(candidates).groupBy("cell", "id_tarjeta").agg(F.min("k").alias("k"))
-        output_old = spark.read.parquet(_version(out, OUTPUT, prev))
-    kept_path = _version(out, KEPT, batch_id)
-    kept.write.mode("overwrite").parquet(kept_path)
-    kept = spark.read.parquet(kept_path)
-    touched = candidates.select("cell").distinct()
-    fresh = population.riders_per_band(kept.join(touched, "cell", "left_semi"))
-    if output_old is None:
-        output = fresh
     else:
-        output = output_old.join(touched, "cell", "left_anti").unionByName(fresh)
-    output.write.mode("overwrite").parquet(_version(out, OUTPUT, batch_id))
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{out}/{COMMITS}")
+        old = old.join(touched, "bucket", "left_semi")
+        kept = old.unionByName(candidates).groupBy("bucket", "cell", "id_tarjeta").agg(F.min("k").alias("k"))
+    staged_kept = f"{out}/{STAGING}/{KEPT}"
+    kept.write.mode("overwrite").parquet(staged_kept)
+    kept = spark.read.parquet(staged_kept)
+    riders = population.riders_per_band(kept).withColumn("bucket", _bucket(buckets))
+    staged_riders = f"{out}/{STAGING}/{OUTPUT}"
+    riders.write.mode("overwrite").parquet(staged_riders)
+    _replace_buckets(kept, f"{out}/{KEPT}")
+    _replace_buckets(spark.read.parquet(staged_riders), f"{out}/{OUTPUT}")
 
 
 def run_until_caught_up(spark: SparkSession, landing_dir: str, schema, checkpoint_dir: str, out_dir: str,
                         files_per_batch: int = 1) -> DataFrame:
-    """Process every file now in ``landing_dir`` and return the current output table.
+    """Process every file now in ``landing_dir`` and return the current riders table.
 
     Uses an available-now trigger, so the query stops when it has caught up;
     calling it again with the same checkpoint resumes where it stopped.
@@ -91,7 +92,7 @@ def run_until_caught_up(spark: SparkSession, landing_dir: str, schema, checkpoin
         .parquet(landing_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, out))
+        stream.writeStream.foreachBatch(lambda df, _: merge_batch(spark, df, out))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
