@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import cloudpickle
@@ -36,10 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative and restartable jobs need a shared "
-            "checkpoint folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; iterative and restartable jobs need a checkpoint "
+                "folder every executor can reach"
+            )
+        # a single-machine session: a fresh local folder is reachable by every task
+        configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
