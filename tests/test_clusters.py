@@ -166,3 +166,14 @@ def test_refresh_keeps_cache_and_adds_missing_keys(spark, sf001):
     fresh = ref.where(F.col("tag").isin(missing))
     assert fresh.exceptAll(full.where(F.col("tag").isin(missing))).count() == 0
     assert full.where(F.col("tag").isin(missing)).exceptAll(fresh).count() == 0
+
+
+def test_dbscan_with_a_third_of_points_on_one_spot(spark):
+    # a pile of copies (a third of all rows) plus scattered and clustered points
+    rng = np.random.default_rng(9)
+    spread = np.vstack([rng.normal(0, 150, size=(400, 2)), rng.uniform(-2000, 2000, size=(200, 2))])
+    pile = np.tile([[37.5, -12.25]], (300, 1))
+    pts = np.vstack([spread, pile])
+    want, wcore = brute_dbscan(pts, 200, 25)
+    got, gcore = run_spark(spark, pts, 200, 25, partitions=5)
+    assert (got == want).all() and (gcore == wcore).all()
