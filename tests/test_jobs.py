@@ -99,3 +99,15 @@ def test_centrality_job_writes_every_output(spark, sf0001, scratch_dir):
         assert spark.read.parquet(f"{scratch_dir}/{name}").count() >= 0
     outlines = spark.read.parquet(f"{scratch_dir}/cluster_outlines").count()
     assert spark.read.text(f"{scratch_dir}/cluster_outlines_geojson").count() == outlines
+
+
+def test_consolidation_job_writes_one_row_per_located_ad(spark, sf0001, scratch_dir):
+    from cityreach.plans import consolidate
+
+    path = consolidate.run_consolidate(spark, sf0001, scratch_dir)
+    table = spark.read.parquet(path)
+    assert table.count() == ads.locate_ads(spark, sf0001).count()
+    assert "cell" not in table.columns
+    ring = consolidate.ring_columns()
+    assert set(ring) <= set(table.columns) and len(ring) == 10 + 7 * 22
+    assert table.where(F.col("total_reach_1ring") < 0).count() == 0
