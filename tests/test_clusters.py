@@ -177,3 +177,14 @@ def test_dbscan_with_a_third_of_points_on_one_spot(spark):
     want, wcore = brute_dbscan(pts, 200, 25)
     got, gcore = run_spark(spark, pts, 200, 25, partitions=5)
     assert (got == want).all() and (gcore == wcore).all()
+
+
+def test_dbscan_does_not_depend_on_super_cell_size(spark, monkeypatch):
+    rng = np.random.default_rng(21)
+    centres = rng.uniform(0, 4000, size=(3, 2))
+    pts = np.vstack([c + rng.normal(0, 250, size=(80, 2)) for c in centres] + [rng.uniform(0, 4000, size=(80, 2))])
+    want, wcore = brute_dbscan(pts, 200, 6)
+    for size in (1, 3):
+        monkeypatch.setattr(db, "SUPER", size)
+        got, gcore = run_spark(spark, pts, 200, 6, partitions=4)
+        assert (got == want).all() and (gcore == wcore).all(), size
