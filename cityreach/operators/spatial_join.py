@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.functions import geometry as geo
-from cityreach.session import small_side
+from cityreach.session import DEFAULT_BROADCAST_ROWS, small_side
 
 DEFAULT_BUCKET_DEG = 0.005
 
@@ -52,10 +52,11 @@ def _contains(p: Column, px: Column, py: Column) -> Column:
     return in_box & geo.strictly_inside(p["edges"], px, py)
 
 
-def _with_matches(points: DataFrame, index: DataFrame, lat: str, lon: str, bucket: float) -> DataFrame:
+def _with_matches(points: DataFrame, index: DataFrame, lat: str, lon: str, bucket: float,
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     b = F.lit(bucket)
     pts = points.withColumn("_bx", F.floor(F.col(lon) / b)).withColumn("_by", F.floor(F.col(lat) / b))
-    joined = pts.join(small_side(index), ["_bx", "_by"], "left")
+    joined = pts.join(small_side(index, max_rows=broadcast_rows), ["_bx", "_by"], "left")
     px, py = F.col(lon), F.col(lat)
     matches = F.filter(F.coalesce(F.col("_polys"), F.array()), lambda p: _contains(p, px, py))
     return joined.withColumn("_matches", matches).drop("_bx", "_by", "_polys")
@@ -110,6 +111,7 @@ def join_within(
     lon: str = "long",
     bucket: float = DEFAULT_BUCKET_DEG,
     keep_null_points: bool = False,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left point-in-polygon join: one row per point and containing polygon, nulls when none.
 
@@ -118,7 +120,7 @@ def join_within(
     """
     ok = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     pts = points if keep_null_points else points.where(ok)
-    df = _with_matches(pts, index, lat, lon, bucket)
+    df = _with_matches(pts, index, lat, lon, bucket, broadcast_rows)
     df = df.withColumn("_m", F.explode_outer("_matches")).drop("_matches")
     for src, dst in attrs.items():
         df = df.withColumn(dst, F.col("_m.pid") if src == "_pid" else F.col(f"_m.{src}"))

@@ -358,3 +358,12 @@ def test_small_side_checks_rows_and_bytes(spark):
     joined = df.join(small_side(df.select("id")), "id")
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 100
+
+
+def test_join_within_same_rows_when_the_index_is_shuffled(spark, sf001):
+    pts = ads_plan.ads.flag_bad_coordinates(read_table(spark, sf001, "ad_register")).drop("needs_geocoding")
+    idx = ads_plan.neighbourhood_index(read_table(spark, sf001, "neighbourhoods"))
+    attrs = {"_pid": "barrio_id"}
+    broadcast = spatial_join.join_within(pts, idx, attrs)
+    shuffled = spatial_join.join_within(pts, idx, attrs, broadcast_rows=0)
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
