@@ -65,12 +65,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def hash_words(texts: pa.Array, codes: np.ndarray) -> Words:
+def hash_words(texts: pa.Array, codes: np.ndarray, kinds: np.ndarray | None = None) -> Words:
+    """Words by ``codes``; with ``kinds``, a number for each byte, a word also ends where the kind changes."""
     data, at = utf8(texts)
     code = codes[data]
     inside = code != 0
     begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
+    if kinds is None:
+        begins[1:] &= ~inside[:-1]
+    else:
+        kind = kinds[data]
+        begins[1:] &= kind[1:] != kind[:-1]
     first = at[:-1][at[:-1] < at[1:]]
     begins[first] = inside[first]
     starts = np.flatnonzero(begins)
