@@ -122,21 +122,23 @@ def _near_repeats(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     lines = reliable_checkpoint(lines.mapInArrow(_with_forms, "hash long, words array<long>, forms array<long>")
                                 .dropDuplicates(["hash"]).join(firsts.select("hash", "first"), "hash"))
 
-    forms = lines.select("hash", "first", F.posexplode("forms").alias("gap", "form"))
+    forms = lines.select("hash", F.posexplode("forms").alias("gap", "form"))
+    firsts = lines.select("hash", "first")
     # one word replaced: the same words are left after leaving out the same place; all such lines are neighbours
-    earliest = forms.groupBy("form", "gap").agg(F.min(F.struct("first", "hash")).alias("early"), F.count("*").alias("n"))
-    replaced = forms.join(earliest.where("n > 1"), ["form", "gap"]).select(
-        F.col("hash").alias("late"), F.col("early.hash").alias("early")).where("late <> early")
+    common = forms.groupBy("form", "gap").count().where("count > 1").select("form", "gap")
+    common = forms.join(common, ["form", "gap"]).join(firsts, "hash")
+    earliest = common.groupBy("form", "gap").agg(F.min(F.struct("first", "hash")).getField("hash").alias("b"))
+    replaced = common.select("form", "gap", F.col("hash").alias("a")).join(earliest, ["form", "gap"]).select("a", "b")
     # one word more: a shortened form is another whole line
-    whole = lines.select(F.col("hash").alias("form"), F.col("first").alias("other"))
-    added = forms.join(whole, "form").select(
-        F.when(F.col("first") > F.col("other"), F.col("hash")).otherwise(F.col("form")).alias("late"),
-        F.when(F.col("first") > F.col("other"), F.col("form")).otherwise(F.col("hash")).alias("early"))
-    pairs = replaced.union(added).distinct()
-    both = (pairs.join(lines.select(F.col("hash").alias("late"), "words"), "late")
-            .join(lines.select(F.col("hash").alias("early"), F.col("words").alias("other")), "early"))
-    return both.select("late", "words", "other").mapInArrow(_one_word_apart, "late long").distinct().select(
-        F.col("late").alias("hash"))
+    added = forms.select(F.col("hash").alias("a"), F.col("form").alias("b")).join(firsts.select(F.col("hash").alias("b")), "b")
+    pairs = replaced.union(added.select("a", "b")).where("a <> b").distinct()
+
+    whole = lines.select("hash", "first", "words")
+    both = (pairs.join(whole.select(F.col("hash").alias("a"), F.struct("first", "words").alias("x")), "a")
+            .join(whole.select(F.col("hash").alias("b"), F.struct("first", "words").alias("y")), "b"))
+    late = F.when(F.col("x.first") > F.col("y.first"), F.col("a")).otherwise(F.col("b")).alias("late")
+    checked = both.select(late, F.col("x.words").alias("words"), F.col("y.words").alias("other"))
+    return checked.mapInArrow(_one_word_apart, "late long").distinct().select(F.col("late").alias("hash"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
