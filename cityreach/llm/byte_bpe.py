@@ -23,9 +23,10 @@ from cityreach.session import ship_kernels
 
 #: Cuts a text into the pieces that are encoded by themselves.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words and transducer states after which a worker forgets those it has met: about 200 and 100 MB.
+# Words, token pairs and transducer states after which a worker forgets those it has met: about 150 MB each.
 MOST_WORDS = 1_000_000
-MOST_STATES = 60_000
+MOST_PAIRS = 600_000
+MOST_STATES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,10 +50,10 @@ class Transducer:
         self.ranks = ranks
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, float]] | None] = {}
+        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.start = _State(((b"", b"", ()),))
         self.states = {self.start.items: self.start}
 
@@ -78,9 +79,13 @@ class Transducer:
 
     def valid(self, left: bytes, right: bytes) -> bool:
         """Whether no merge crosses the border between two tokens; ``left`` may be empty."""
-        if (left, right) not in self.pairs:
-            self.pairs[left, right] = self._valid(left, right)
-        return self.pairs[left, right]
+        pair = left, right
+        known = self.pairs.get(pair)
+        if known is None:
+            if len(self.pairs) >= MOST_PAIRS:
+                self.pairs.clear()
+            known = self.pairs[pair] = self._valid(left, right)
+        return known
 
     def _valid(self, left: bytes, right: bytes) -> bool:
         ends, begins = self.spine(left, -1) if left else [], self.spine(right, 0)
@@ -148,10 +153,11 @@ class _Encoder(dict):
     def __missing__(self, part: str) -> bytes:
         pieces = self.split(part)
         if len(pieces) != 1:
-            return b"".join([self[piece] for piece in pieces])
-        ids = self.transducer.encode(part.encode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(part) <= 40:
+            packed = b"".join([self[piece] for piece in pieces])
+        else:
+            ids = self.transducer.encode(part.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(pieces) == 1 and len(part) <= 40:
             if len(self) >= MOST_WORDS:
                 self.clear()
             self[part] = packed
