@@ -257,33 +257,7 @@ def _wkb_centroid_batch(wkb: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"kind": kinds, "x": xs, "y": ys, "lon": lons, "lat": lats})
 
 
-KIND_XY = T.StructType(
-    [T.StructField("kind", T.StringType())]
-    + [T.StructField(n, T.DoubleType()) for n in ("x", "y", "lon", "lat")]
-)
-
-
-def wkb_mercator_centroid(wkb: Column) -> Column:
-    """Geometry type, web-mercator centroid (x, y) and the same point in degrees (lon, lat).
-
-    A point keeps its own degrees exactly; polygons are measured in web-mercator.
-    """
-    ship_kernels()
-    return F.pandas_udf(_wkb_centroid_batch, KIND_XY)(wkb)
-
-
-XY = T.StructType(
-    [T.StructField("kind", T.StringType()), T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]
-)
-
-
-def wkb_mercator_centroid(wkb: Column) -> Column:
-    """Geometry type and web-mercator centroid of WKB in degrees, in one Arrow pass."""
-    ship_kernels()
-    return F.pandas_udf(_wkb_centroid_batch, KIND_XY)(wkb)
-
-
-XY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+KIND_XY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 
 
 def centroid(geom: Column) -> Column:

@@ -66,11 +66,16 @@ def normalize_street(c: Column) -> Column:
     return F.trim(F.regexp_replace(out, r"(?U)\s+", " "))
 
 
+def plain_number(c: Column) -> Column:
+    """Trimmed text that is a plain decimal number, else null: no exponents, type suffixes, NaN or infinity."""
+    text = F.trim(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), text)
+
+
 def house_number(c: Column) -> Column:
-    """Integer text of a house number ('1234.0' gives '1234'); '' when missing or not numeric."""
-    n = null_if_blank(c).try_cast("double")
-    as_long = F.when(F.isnan(n) | F.isnull(n), F.lit(None)).otherwise(n.cast("long"))
-    return F.coalesce(as_long.cast("string"), F.lit(""))
+    """Integer text of a house number ('1234.0' gives '1234'); '' when missing, not numeric or beyond 64 bits."""
+    whole = F.regexp_extract(plain_number(c), r"^([+-]?[0-9]*)", 1)
+    return F.coalesce(whole.try_cast("long").cast("string"), F.when(plain_number(c).rlike(r"^[+-]?\."), F.lit("0")), F.lit(""))
 
 
 def compose_address(street_norm: Column, number_text: Column) -> Column:
@@ -88,4 +93,4 @@ def address_key(full_address: Column) -> Column:
 
 def parse_decimal_comma(c: Column) -> Column:
     """Coordinate text to double, accepting a decimal comma; junk gives null."""
-    return F.translate(c, ",", ".").try_cast("double")
+    return plain_number(F.translate(c, ",", ".")).try_cast("double")

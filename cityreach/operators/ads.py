@@ -128,14 +128,11 @@ def backfill_coordinates(kept: DataFrame, cache: DataFrame) -> DataFrame:
     """Flagged rows take the cache point of their address key; misses become null.
 
     ``kept`` needs lat, long (parsed), needs_geocoding and address_key. The cache
-    is unique per address, so the join never multiplies rows; the lookup side is
-    reduced to the keys that flagged rows ask for before the join.
+    is unique per address, so the join never multiplies rows. Only flagged rows with an address are joined.
     """
-    wanted = kept.where(F.col("needs_geocoding") & F.col("address_key").isNotNull()).select("address_key").distinct()
-    hits = cache.select(
-        F.col("address").alias("address_key"), F.col("lat").alias("_c_lat"), F.col("long").alias("_c_long")
-    ).join(wanted, "address_key", "left_semi")
-    joined = kept.join(hits, "address_key", "left")
+    asks = F.coalesce(F.col("needs_geocoding") & F.col("address_key").isNotNull(), F.lit(False))
+    hits = cache.select(F.col("address").alias("address_key"), F.col("lat").alias("_c_lat"), F.col("long").alias("_c_long"))
+    joined = kept.where(asks).join(hits, "address_key", "left").unionByName(kept.where(~asks), allowMissingColumns=True)
     found = F.col("needs_geocoding") & F.col("_c_lat").isNotNull()
     return (
         joined.withColumn("lat", F.when(F.col("needs_geocoding"), F.col("_c_lat")).otherwise(F.col("lat")))

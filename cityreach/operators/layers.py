@@ -63,9 +63,8 @@ def reproject_layer(layer: DataFrame) -> DataFrame:
 
 def simplify_zoning_code(distrito):
     """First white-space token of the trimmed code; 'U' when any token has U then a digit."""
-    trimmed = F.trim(distrito)
-    first = F.regexp_extract(trimmed, r"^(\S+)", 1)
-    has_u = trimmed.rlike(r"U[0-9]")
+    first = F.regexp_extract(distrito, r"(\S+)", 1)
+    has_u = distrito.rlike(r"U[0-9]")
     return F.when(distrito.isNull(), F.lit(None)).when(has_u, F.lit("U")).otherwise(
         F.when(first == "", F.lit(None)).otherwise(first)
     )

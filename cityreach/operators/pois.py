@@ -175,7 +175,7 @@ def buffered_convex_hull(points_xy: DataFrame, distance: float = STUDY_AREA_BUFF
     ship_kernels()
     partial = points_xy.select("x", "y").mapInPandas(_partial_hull, "x double, y double")
     schema = "ring array<double>, area_m2 double, perimeter_m double"
-    return partial.coalesce(1).mapInPandas(_final_area(distance), schema)
+    return partial.repartition(1).mapInPandas(_final_area(distance), schema)
 
 
 def area_layer(area: DataFrame) -> DataFrame:

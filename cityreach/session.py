@@ -64,8 +64,7 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows and ``max_bytes``.
 
     The side is first checkpointed into the shared checkpoint folder, so it is
-    computed once: the check reads the written rows (at most ``max_rows + 1`` of
-    them, measured as JSON text, which over-states binary sizes) and the join
+    computed once: the check counts and measures the written rows, and the join
     reuses them. Larger sides are returned unbroadcast and the join shuffles.
     """
     side = reliable_checkpoint(df)
@@ -74,10 +73,11 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
 
 def fits_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when ``side`` holds at most ``max_rows`` rows and ``max_bytes`` of JSON text."""
-    probe = side.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in side.columns])))), F.lit(0))
-        .alias("bytes"),
-    ).first()
-    return probe["n"] <= max_rows and probe["bytes"] <= max_bytes
+    """True when ``side`` holds at most ``max_rows`` rows and ``max_bytes`` of JSON text.
+
+    Rows are counted first, so only few are turned into text, each where it lies.
+    """
+    if side.count() > max_rows:
+        return False
+    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in side.columns]))
+    return (side.agg(F.sum(F.length(row))).first()[0] or 0) <= max_bytes

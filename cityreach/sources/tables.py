@@ -91,31 +91,6 @@ def read_geojson_collection(spark: SparkSession, path: str, property_schema: str
 SHAPEFILE_ROWS = "path string, record int, attributes map<string,string>, geometry binary, prj string"
 
 
-def read_shapefile_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the polygon shapefiles zipped in ``folder``, one task per archive.
-
-    Returns the archive path, the record number, its attributes as text, the
-    geometry as WKB (null for null shapes) and the projection text, if any.
-    """
-    import pandas as pd
-
-    from cityreach.functions import shapefile
-    from cityreach.session import ship_kernels
-
-    ship_kernels()
-
-    def decode(batches):
-        for pdf in batches:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                for i, (attrs, wkb, prj) in enumerate(shapefile.read_archive(bytes(content))):
-                    rows.append((path, i, attrs, wkb, prj))
-            yield pd.DataFrame(rows, columns=["path", "record", "attributes", "geometry", "prj"])
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    return files.select("path", "content").mapInPandas(decode, SHAPEFILE_ROWS)
-
-
 def read_register_csv(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
     """An ad register exported as CSV: every column as text, column names normalised.
 

@@ -22,6 +22,7 @@ checkpoint gives the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cityreach.operators import population
@@ -39,8 +40,10 @@ def _bucket(buckets: int):
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:  # the table is written by the first micro-batch
-        return None
+    except AnalysisException as failed:
+        if failed.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # the table is written by the first micro-batch
 
 
 def _replace_buckets(df: DataFrame, path: str) -> None:

@@ -19,8 +19,7 @@ def register(spark, rows):
 
 @pytest.mark.parametrize(
     "raw, want",
-    [("NRO ANUNCIO", "nro_anuncio"), ("Domicilio Calle", "domicilio_calle"), ("Árbol", "arbol"),
-     ("Mixed.Punctuation", "mixedpunctuation"), ("  Espacios  Extra  ", "espacios_extra")],
+    [("Señal ÑU", "senal_nu"), ("\tup.per  Left ", "upper_left"), ("already_fine", "already_fine"), ("Área m2.", "area_m2")],
 )
 def test_column_names(raw, want):
     assert tx.normalize_column_name(raw) == want
@@ -148,22 +147,31 @@ def test_register_from_csv_with_semicolons_and_other_address_columns(spark, scra
     from cityreach.plans.ads import geocode_from_cache
     from cityreach.sources.tables import read_register_csv
 
-    # made-up register rows for the test, in the dirty export format
+    # register rows invented for this test: a comma decimal, an abbreviated street, a missing number
     text = "\n".join([
-        "NRO ANUNCIO;TIPO;DOMICILIO_CALLE;DOMICILIO_ALTURA;CLASE;CARACTERISTICA;METROS;FECHA_ALTA_ANUNCIO",
-        "1001;PANTALLA LED;AV. CORRIENTES;1000.0;LED;SIMPLE;10,5;2023-01-01",
-        "1002;Cartel Saliente;Rivadavia;2000.0;FRONTAL;DOBLE;5.2;2023-02-01",
-        "1003;Mobiliario Urbano;Avda Santa Fe;;TEST;NULL;;invalid-date",
+        "NRO ANUNCIO;DOMICILIO_CALLE;METROS;DOMICILIO_ALTURA;TIPO",
+        "77;Av. Invented;3,25;41.0;tótem",
+        "78;Gral. Nobody;8;;Toldo",
     ])
     with open(f"{scratch_dir}/register.csv", "w") as fh:
         fh.write(text + "\n")
     reg = read_register_csv(spark, f"{scratch_dir}/register.csv")
-    assert reg.columns[:3] == ["nro_anuncio", "tipo", "domicilio_calle"]
-    assert reg.count() == 3
+    assert reg.columns[:3] == ["nro_anuncio", "domicilio_calle", "metros"]
+    assert reg.count() == 2
     cache = spark.createDataFrame(
-        [("avenida corrientes 1000, ciudad de buenos aires, argentina", -34.6037, -58.3816, None)],
+        [("avenida invented 41, ciudad de buenos aires, argentina", -34.5, -58.5, None)],
         "address string, lat double, long double, found_address string")
     got = {r.address: r for r in geocode_from_cache(reg, cache).collect()}
-    hit = got["avenida corrientes 1000, ciudad de buenos aires, argentina"]
+    hit = got["avenida invented 41, ciudad de buenos aires, argentina"]
     assert hit.hit and hit.found_address == hit.address and hit.n_ads == 1
-    assert not got["avenida santa fe , ciudad de buenos aires, argentina"].hit
+    assert not got["general nobody , ciudad de buenos aires, argentina"].hit
+
+
+@pytest.mark.parametrize("raw, number, degrees", [
+    ("1234.0", "1234", 1234.0), (" 12 ", "12", 12.0), ("10,5", "", 10.5), ("-3.75", "-3", -3.75), (".5", "0", 0.5),
+    ("1200D", "", None), ("12f", "", None), ("0x1p3", "", None), ("1e30", "", None), ("Infinity", "", None),
+    ("NaN", "", None), ("9" * 40, "", 1e40), ("", "", None), (None, "", None)])
+def test_only_plain_numbers_count(spark, raw, number, degrees):
+    row = spark.createDataFrame([(raw,)], "s string").select(
+        tx.house_number(F.col("s")), tx.parse_decimal_comma(F.col("s"))).first()
+    assert tuple(row) == (number, degrees)
