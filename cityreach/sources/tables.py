@@ -88,9 +88,6 @@ def read_geojson_collection(spark: SparkSession, path: str, property_schema: str
     return read_geojson_features(feats, property_schema)
 
 
-SHAPEFILE_ROWS = "path string, record int, attributes map<string,string>, geometry binary, prj string"
-
-
 def read_register_csv(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
     """An ad register exported as CSV: every column as text, column names normalised.
 
