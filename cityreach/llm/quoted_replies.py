@@ -27,14 +27,14 @@ def _normal_hash(line: Column) -> Column:
 
 def _roots(answers: DataFrame) -> DataFrame:
     """(conversation, turn, thread): the first turn of the chain of replies that each turn belongs to."""
-    found = reliable_checkpoint(answers.select("conversation", "turn", F.col("reply_to").alias("thread")))
-    while True:
+    found = reliable_checkpoint(answers.select(
+        "conversation", "turn", F.col("reply_to").alias("thread"), F.lit(True).alias("moved")))
+    while not found.where("moved").isEmpty():
         above = found.select("conversation", F.col("turn").alias("thread"), F.col("thread").alias("above"))
-        step = reliable_checkpoint(found.join(above, ["conversation", "thread"], "left").select(
-            "conversation", "turn", F.coalesce("above", "thread").alias("thread"), F.col("above").isNotNull().alias("moved")))
-        found = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return found
+        step = found.where("moved").join(above, ["conversation", "thread"], "left").select(
+            "conversation", "turn", F.coalesce("above", "thread").alias("thread"), F.col("above").isNotNull().alias("moved"))
+        found = reliable_checkpoint(found.where("not moved").unionByName(step))
+    return found.drop("moved")
 
 
 def order_replies(messages: DataFrame, conversation_column: str = "conv_id", turn_column: str = "turn",
