@@ -22,12 +22,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityreach.llm.components import connected_components
 from cityreach.llm.words import SPACED, chunks, hash_words, mix, ngrams
-from cityreach.session import reliable_checkpoint, ship_kernels, small_side
+from cityreach.session import reliable_checkpoint, remove_scratch, scratch_path, ship_kernels, small_side
 
 # What scanning the list of one block costs, in listed subsets.
 LIST_COST = 8
@@ -137,11 +137,13 @@ def _signatures(n: int, threshold: Threshold):
 
 
 def _members(n: int):
+    """Name and members of each text's set, with the column ``partners`` as it came."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            sets = [s for s in _sets(batch, n) if len(s)]
+            sets = _sets(batch, n)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_name(s) for s in sets], pa.int64()), _lists(sets)], ["node", "grams"])
+                [pa.array([_name(s) if len(s) else None for s in sets], pa.int64()), _lists(sets),
+                 batch.column("partners")], ["node", "grams", "partners"])
     return run
 
 
@@ -151,18 +153,24 @@ def _may_link(threshold: Threshold) -> Column:
     return bits * (100 + threshold.percent) <= (F.col("x.n") + F.col("y.n")) * (100 - threshold.percent)
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) whose whole sets link."""
+def _linked(pairs: DataFrame, docs: DataFrame, facts: DataFrame, n: int, threshold: Threshold) -> DataFrame:
+    """The pairs (a, b) whose whole sets link. Sets are made anew from the texts; that of a goes to that of b."""
     pairs = reliable_checkpoint(pairs)
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = small_side(nodes.join(ends, "node").select(F.col("first").alias("wanted")).distinct())
-    sets = (docs.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-            .mapInArrow(_members(n), "node long, grams array<long>").dropDuplicates(["node"]))
-    sets = reliable_checkpoint(sets)
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
+    first = facts.select("node", F.col("first").alias("wanted"))
+
+    def sets(wanted: DataFrame) -> DataFrame:
+        found = docs.join(small_side(wanted), F.col("id").eqNullSafe(F.col("wanted"))).select("text", "partners")
+        return found.mapInArrow(_members(n), "node long, grams array<long>, partners array<struct<a:long,b:long>>")
+
+    left = pairs.join(first, F.col("a") == F.col("node")).groupBy("wanted").agg(
+        F.collect_list(F.struct("a", "b")).alias("partners"))
+    right = pairs.select(F.col("b").alias("node")).distinct().join(first, "node").select("wanted").distinct()
+    right = right.withColumn("partners", F.array().cast("array<struct<a:long,b:long>>"))
+    x = sets(left).select("node", F.col("grams").alias("x"), F.explode("partners").alias("pair")).where("node = pair.a")
+    y = sets(right).select(F.col("node").alias("b"), F.col("grams").alias("y")).dropDuplicates(["b"])
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * threshold.percent).select("a", "b")
+    return reliable_checkpoint(x.select("pair.a", "pair.b", "x").join(y, "b").where(
+        common * 100 >= (F.size("x") + F.size("y") - common) * threshold.percent).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5,
@@ -186,29 +194,30 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min("id").alias("first"), *(F.first(c).alias(c) for c in ("n", *SKETCH, "keys")))
     facts = reliable_checkpoint(nodes.drop("keys"))
 
+    # one shuffle brings each list together; xor with the key gives each a pivot of its own
     entries = nodes.select("node", F.explode("keys").alias("key"))
-    # xor with the key gives each list a pivot of its own while one long is all that is aggregated
-    lists = (entries.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(F.col("key"))).alias("pivot"),
-                                        F.count("*").alias("members")).where("members > 1"))
-    shared = reliable_checkpoint(entries.join(lists, "key").select(
-        "key", "node", F.col("pivot").bitwiseXOR(F.col("key")).alias("pivot")))
-
-    def pair(x: str, y: str) -> list[Column]:
-        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-    with_pivot = shared.where("node <> pivot").select(*pair("node", "pivot")).distinct()
+    one_list = Window.partitionBy("key")
+    path = scratch_path(docs.sparkSession, "inverted-lists")
+    (entries.withColumn("members", F.count("*").over(one_list))
+     .withColumn("pivot", F.min(F.col("node").bitwiseXOR(F.col("key"))).over(one_list))
+     .where("members > 1").select("key", "node", F.col("pivot").bitwiseXOR(F.col("key")).alias("pivot"))
+     .write.parquet(path))
+    shared = docs.sparkSession.read.parquet(path)
+
+    with_pivot = shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     near = (with_pivot.join(facts.alias("x"), F.col("a") == F.col("x.node"))
             .join(facts.alias("y"), F.col("b") == F.col("y.node")).where(_may_link(threshold)).select("a", "b"))
-    links = reliable_checkpoint(_linked(near, docs, facts, n, threshold))
+    links = _linked(near, docs, facts, n, threshold)
 
     labels = connected_components(links)
     placed = shared.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
     split = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = reliable_checkpoint(placed.join(split.select("key"), "key").join(facts, "node"))
+    apart = placed.join(split.select("key"), "key").join(facts, "node")
     rest = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key"))
                                   & (F.col("x.label") < F.col("y.label")) & _may_link(threshold))
-            .select(*pair("x.node", "y.node")).distinct())
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     labels = connected_components(links.union(_linked(rest, docs, facts, n, threshold)))
+    remove_scratch(docs.sparkSession, path)
 
     groups = facts.select("node", "first").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = groups.groupBy("label").agg(F.min("first").alias("component"))
