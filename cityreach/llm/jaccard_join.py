@@ -7,9 +7,10 @@ add, so at least one block is the same in both, and the inverted list of that bl
 The size at which lists become cheaper than subsets follows from counting both.
 
 Inverted lists are not expanded into all pairs. Every member is first compared with one pivot of its
-list; then only members of different components meet, and a 256-bit parity sketch, whose differing bits
-never outnumber the differing n-grams, turns away nearly all pairs that can't link. Exact set overlaps
-decide what is left.
+list; then only members of different components meet. Parity sketches, whose differing bits never outnumber
+the differing n-grams, turn away nearly all pairs that can't link: one of 256 bits for members of one list, and
+one that grows with the set for each pair. Exact set overlaps decide what is left, first between each set and one
+pivot, then only where that left two sets in different components.
 """
 
 from __future__ import annotations
@@ -121,18 +122,26 @@ def _name(members: np.ndarray) -> int:
     return int(mix(mix(members ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)).view(np.int64)[0])
 
 
+def _parities(members: np.ndarray) -> np.ndarray:
+    """Whether an odd number of members falls on each bit; at least 256 bits and one for each member, a power of two."""
+    bits = max(256, 1 << (len(members) - 1).bit_length())
+    counts = np.bincount((members & np.uint64(bits - 1)).astype(np.intp), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(n: int, threshold: Threshold):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             sets = _sets(batch, n)
-            bits = np.array([np.packbits(np.bincount((s & np.uint64(255)).astype(np.intp), minlength=256)
-                                         .astype(np.uint8) & 1) for s in sets]).view(np.int64)
+            sketches = [_parities(s) for s in sets]
+            # halves of a sketch add up to the sketch of half as many bits
+            bits = np.array([np.bitwise_xor.reduce(s.reshape(-1, 4)) for s in sketches])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_name(s) if len(s) else None for s in sets], pa.int64()),
-                 *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(4)),
+                 *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(4)), _lists(sketches),
                  _lists([threshold.keys(s) if len(s) else s for s in sets])],
-                ["id", "n", "node", *SKETCH, "keys"])
+                ["id", "n", "node", *SKETCH, "sketch", "keys"])
     return run
 
 
@@ -153,6 +162,32 @@ def _may_link(threshold: Threshold) -> Column:
     return bits * (100 + threshold.percent) <= (F.col("x.n") + F.col("y.n")) * (100 - threshold.percent)
 
 
+def _likely(pairs: DataFrame, facts: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs (a, b) whose sizes and whole sketches allow a link."""
+    x, y = (facts.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+            for end in "ab")
+
+    def fitted(own: str, other: str) -> Column:
+        """Folded to half its bits where the other sketch is shorter; linked sets are never further apart."""
+        half = F.greatest(F.floor(F.size(own) / 2).cast("int"), F.lit(1))
+        folded = F.zip_with(F.slice(own, 1, half), F.slice(own, half + 1, half), lambda u, v: u.bitwiseXOR(v))
+        return F.when(F.size(own) > F.size(other), folded).otherwise(F.col(own))
+
+    differing = F.aggregate(
+        F.zip_with(fitted("sketch_a", "sketch_b"), fitted("sketch_b", "sketch_a"), lambda u, v: F.bit_count(u.bitwiseXOR(v))),
+        F.lit(0), lambda total, bits: total + bits)
+    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * threshold.percent
+    few = differing * (100 + threshold.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - threshold.percent)
+    return pairs.join(x, "a").join(y, "b").where(F.when(sizes, few)).select("a", "b")
+
+
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (a, b) that ``labels`` has in different components."""
+    x, y = (labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}")) for end in "ab")
+    return pairs.join(x, "a", "left").join(y, "b", "left").where(
+        F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, facts: DataFrame, n: int, threshold: Threshold) -> DataFrame:
     """The pairs (a, b) whose whole sets link. Sets are made anew from the texts; that of a goes to that of b."""
     pairs = reliable_checkpoint(pairs)
@@ -189,33 +224,34 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     found = reliable_checkpoint(docs.mapInArrow(
         _signatures(n, threshold),
-        "id long, n long, node long, s0 long, s1 long, s2 long, s3 long, keys array<long>"))
+        "id long, n long, node long, s0 long, s1 long, s2 long, s3 long, sketch array<long>, keys array<long>"))
     nodes = found.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("first"), *(F.first(c).alias(c) for c in ("n", *SKETCH, "keys")))
+        F.min("id").alias("first"), *(F.first(c).alias(c) for c in ("n", *SKETCH, "sketch", "keys")))
     facts = reliable_checkpoint(nodes.drop("keys"))
 
-    # one shuffle brings each list together; xor with the key gives each a pivot of its own
+    # one shuffle brings each list together; lists of one group mostly have the same smallest member as pivot
     entries = nodes.select("node", F.explode("keys").alias("key"))
     one_list = Window.partitionBy("key")
     path = scratch_path(docs.sparkSession, "inverted-lists")
     (entries.withColumn("members", F.count("*").over(one_list))
-     .withColumn("pivot", F.min(F.col("node").bitwiseXOR(F.col("key"))).over(one_list))
-     .where("members > 1").select("key", "node", F.col("pivot").bitwiseXOR(F.col("key")).alias("pivot"))
+     .withColumn("pivot", F.min("node").over(one_list))
+     .where("members > 1").select("key", "node", "pivot")
      .write.parquet(path))
     shared = docs.sparkSession.read.parquet(path)
 
     with_pivot = shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    near = (with_pivot.join(facts.alias("x"), F.col("a") == F.col("x.node"))
-            .join(facts.alias("y"), F.col("b") == F.col("y.node")).where(_may_link(threshold)).select("a", "b"))
-    links = _linked(near, docs, facts, n, threshold)
-
+    near = reliable_checkpoint(_likely(with_pivot, facts, threshold))
+    links = _linked(near.groupBy("a").agg(F.min("b").alias("b")), docs, facts, n, threshold)
+    links = links.union(_linked(_apart(near, connected_components(links)), docs, facts, n, threshold))
     labels = connected_components(links)
+
     placed = shared.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
     split = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = placed.join(split.select("key"), "key").join(facts, "node")
+    apart = placed.join(split.select("key"), "key").join(facts.select("node", "n", *SKETCH), "node")
     rest = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key"))
                                   & (F.col("x.label") < F.col("y.label")) & _may_link(threshold))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    rest = _likely(rest, facts, threshold)
     labels = connected_components(links.union(_linked(rest, docs, facts, n, threshold)))
     remove_scratch(docs.sparkSession, path)
 
