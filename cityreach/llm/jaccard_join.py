@@ -246,8 +246,9 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     labels = connected_components(links)
 
     placed = shared.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-    split = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = placed.join(split.select("key"), "key").join(facts.select("node", "n", *SKETCH), "node")
+    ends = [f("label").over(one_list) for f in (F.min, F.max)]
+    apart = (placed.withColumns({"low": ends[0], "high": ends[1]}).where("low < high").select("key", "node", "label")
+             .join(facts.select("node", "n", *SKETCH), "node"))
     rest = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key"))
                                   & (F.col("x.label") < F.col("y.label")) & _may_link(threshold))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
