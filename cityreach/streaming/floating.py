@@ -13,10 +13,11 @@ late rows are simply rows in a later file. Each micro-batch:
 Both tables are partitioned by a hash bucket of the cell, and a batch replaces
 only the buckets it touched (dynamic partition overwrite), so a small late batch
 rewrites a small part of the state. New bucket contents are staged first, since
-a table cannot be overwritten while it is being read. A batch replayed after a
-stop merges its candidates again into whatever the interrupted run left, which
-the idempotent minimum makes harmless, so a restart from the streaming
-checkpoint gives the same tables.
+a table cannot be overwritten while it is being read. A stop may fall between the
+removal of a bucket's old files and the arrival of its new ones; a restart therefore
+first puts the staged buckets in place again. They hold all that the bucket held
+before, and a replayed batch merges its candidates into them once more, which the
+idempotent minimum makes harmless.
 """
 
 from __future__ import annotations
@@ -50,6 +51,25 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def finish_interrupted(spark: SparkSession, out: str) -> None:
+    """Put the last staged buckets in place, in case a stop interrupted that.
+
+    Without a stop they are in place already and nothing changes. Staged tables that are not
+    complete show that no bucket was touched yet. Riders staged by the batch before are still
+    current, since a batch replaces buckets only after it staged both tables.
+    """
+    staged = {table: f"{out}/{STAGING}/{table}" for table in (KEPT, OUTPUT)}
+    if all(_is_complete(spark, path) for path in staged.values()):
+        for table, path in staged.items():
+            _replace_buckets(spark.read.parquet(path), f"{out}/{table}")
+
+
 def current_output(spark: SparkSession, out: str) -> DataFrame:
     """The riders table as of the last completed micro-batch."""
     table = _read_or_none(spark, f"{out}/{OUTPUT}")
@@ -89,6 +109,7 @@ def run_until_caught_up(spark: SparkSession, landing_dir: str, schema, checkpoin
     calling it again with the same checkpoint resumes where it stopped.
     """
     out = out_dir.rstrip("/")
+    finish_interrupted(spark, out)
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -1,9 +1,11 @@
 """Riders, residents, the reach cube, ring sums and the incremental stream."""
 
 import os
+import shutil
 import tempfile
 from collections import defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +76,34 @@ def test_floating_population_matches_brute_force(spark, sf001):
     assert got == want
 
 
+@pytest.mark.parametrize("stop", [2, 3])
+def test_stream_keeps_history_when_stopped_while_replacing_buckets(spark, scratch_dir, monkeypatch, stop):
+    # two cards in one cell, one in each file; calls 2 and 3 replace the second file's kept ends and riders
+    legs = [spark.createDataFrame([(card, card, 1, 1, 2.0, "F", 20.0, -34.6037, -58.3816, -34.0, -58.0, 2007, 6001)],
+                                  LEG_SCHEMA) for card in (1, 2)]
+    folders = f"{scratch_dir}/landing", legs[0].schema, f"{scratch_dir}/checkpoint", f"{scratch_dir}/out"
+    replace, calls = floating._replace_buckets, []
+
+    def stopping(df, path):
+        if len(calls) == stop:
+            for bucket in Path(path).glob("bucket=*"):
+                shutil.rmtree(bucket)
+            raise RuntimeError("stopped for the test")
+        calls.append(path)
+        replace(df, path)
+
+    for df in legs:
+        df.coalesce(1).write.mode("append").parquet(folders[0])
+    with monkeypatch.context() as patched:
+        patched.setattr(floating, "_replace_buckets", stopping)
+        with pytest.raises(Exception, match="stopped for the test"):
+            floating.run_until_caught_up(spark, *folders)
+    got = floating.run_until_caught_up(spark, *folders)
+    want = pop.floating_population(legs[0].union(legs[1]))
+    assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+    assert got.first().total_circulante == 4
+
+
 def test_areal_interpolation_rounds_once_per_cell(spark):
     weights = spark.createDataFrame([("c1", "t", 0.5), ("c2", "t", 0.5)], "cell string, cod_indec string, weight double")
     by_sex = spark.createDataFrame([("t", "00 A 04", 5, 3, 2)], "id_geo string, tramo_edad string, total long, hombres long, mujeres long")
