@@ -1,7 +1,7 @@
 """Secrets in texts, also under nested URL, Unicode and base64 encodings and compression.
 
-Each text is the first layer of a worklist. A layer is scanned, then every encoded stretch in it is unwrapped into a layer
-of its own, until nothing new appears. Places found in a layer are mapped back to the text.
+Each text is the first layer of a worklist. A layer is scanned, then unescaped as a whole into a layer of its own, and so is
+every base64 stretch in it, until nothing new appears. Places found in a layer are mapped back to the text.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ import base64
 import binascii
 import re
 import zlib
+from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -30,9 +32,7 @@ KINDS = [kind for kind, *_ in RULES]
 # An assignment needs one of these words; a plain search for them is much faster than the pattern.
 _HINTS = ("passw", "secret", "token", "api")
 
-_ESCAPED_WORD = re.compile(r"(?<!\S)[^\s%\\]*+(?:%(?![0-9A-Fa-f]{2})[^\s%\\]*+|\\(?!u[0-9A-Fa-f]{4})[^\s%\\]*+)*+[%\\]\S++")
-_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u([0-9A-Fa-f]{4})")
-_HAS_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}")
+_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+")
 _URL_SAFE = str.maketrans("-_", "+/")
 
@@ -51,29 +51,23 @@ def _scan(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _escapes(text: str) -> Iterator[tuple[str, Where]]:
-    """Words with URL or Unicode escapes, unescaped once."""
-    if not _HAS_ESCAPE.search(text):
+    """The whole text with URL and Unicode escapes undone once, as a name and its value need not be escaped alike.
+
+    An escaped byte becomes one character; all that is searched for is ASCII.
+    """
+    if "%" not in text and "\\u" not in text:
         return
-    for word in _ESCAPED_WORD.finditer(text):
-        parts, begins, done = [], [], word.start()
-        for escape in _ESCAPE.finditer(text, word.start(), word.end()):
-            parts.append(text[done:escape.start()])
-            begins += range(done, escape.start())
-            if escape[1]:
-                plain = chr(int(escape[1], 16))
-                begins.append(escape.start())
-            else:
-                plain = bytes.fromhex(escape[0].replace("%", "")).decode("utf-8", "replace")
-                at = escape.start()
-                for char in plain:
-                    begins.append(min(at, escape.end() - 3))
-                    at += 3 * len(char.encode("utf-8", "surrogatepass"))
-            parts.append(plain)
-            done = escape.end()
-        if parts:
-            parts.append(text[done:word.end()])
-            begins += [*range(done, word.end()), word.end()]
-            yield "".join(parts), lambda i, j, begins=begins: (begins[i], begins[j])
+    # where escaped characters stand in the new text, and by how much the old one is longer before each
+    at, longer = array("q"), array("q", [0])
+
+    def plain(escape: re.Match) -> str:
+        at.append(escape.start() - longer[-1])
+        longer.append(longer[-1] + len(escape[0]) - 1)
+        return chr(int(escape[1] or escape[2], 16))
+
+    inner = _ESCAPE.sub(plain, text)
+    if at:
+        yield inner, lambda i, j: (i + longer[bisect_left(at, i)], j + longer[bisect_left(at, j)])
 
 
 def _readable(data: bytes) -> str | None:

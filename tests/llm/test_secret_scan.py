@@ -43,6 +43,12 @@ def test_nested_encodings_map_back_to_the_text():
     assert urllib.parse.unquote(("x " + urllib.parse.quote("é " + SECRET))[start:end]) == SECRET[:-1]
 
 
+def test_only_the_value_is_escaped():
+    for text, end in (('{"password": "abc\\u002fdefgh123"}', -2), ("token = abc%2Fdefgh123", None), ("x%20 token = %61bcdefgh. é", -2)):
+        assert [(kind, text[i:j], depth) for kind, i, j, depth in find_secrets(text)] == [
+            ("assign", text[re.search("password|token", text).start():end], 1)]
+
+
 def test_oversize_layers_are_reported_and_loops_end():
     packed = base64.b64encode(zlib.compress(b"a" * 100_000)).decode()
     assert [f[0] for f in find_secrets(packed, largest=1000)] == ["oversize"]
