@@ -7,12 +7,13 @@ every base64 stretch in it, until nothing new appears. Places found in a layer a
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from array import array
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from collections import deque
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +34,9 @@ KINDS = [kind for kind, *_ in RULES]
 _HINTS = ("passw", "secret", "token", "api")
 
 _ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+")
+# Base64, also where it is wrapped into lines.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]++")
 _URL_SAFE = str.maketrans("-_", "+/")
 
 # From characters i to j of a layer to characters of the layer around it.
@@ -70,49 +73,82 @@ def _escapes(text: str) -> Iterator[tuple[str, Where]]:
         yield inner, lambda i, j: (i + longer[bisect_left(at, i)], j + longer[bisect_left(at, j)])
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
+def _is_packed(data: bytes) -> bool:
+    """Whether a gzip or zlib stream may begin here."""
+    return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0
 
 
-def _packed(text: str, largest: int) -> Iterator[tuple[str | None, Where]]:
-    """Stretches of base64 that hold text or compressed text; None instead of a text beyond ``largest`` bytes."""
-    for found in _BASE64.finditer(text):
-        code = found[0].translate(_URL_SAFE)
-        if len(code) % 4 == 1:
-            continue
+def _decoded(code: str) -> bytes:
+    """The bytes of base64 without padding; a single character left over holds none."""
+    code = code[:len(code) - (len(code) % 4 == 1)]
+    return base64.b64decode(code + "=" * (-len(code) % 4))
+
+
+def _unpacked(code: str, begin: int, largest: int) -> Iterator[tuple[str | None, int, int]]:
+    """The texts of compressed streams that follow each other from ``begin``, and from where to where in ``code`` each stands.
+
+    A damaged stream gives what comes before the damage.
+    """
+    pieces = (_decoded(code[at:at + 64]) for at in range(begin, len(code), 64))
+    data, used = b"", 0  # bytes at hand, and how many were used up before them
+    while True:
+        while len(data) < 3 and (piece := next(pieces, b"")):
+            data += piece
+        if not _is_packed(data):
+            return
+        low, unpack, plain = begin + used * 4 // 3, zlib.decompressobj(47), bytearray()  # either header
         try:
-            data = base64.b64decode(code + "=" * (-len(code) % 4))
-        except binascii.Error:
-            continue
-        low, high = found.span()
-        if data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0:
-            unpack = zlib.decompressobj(47)  # either header
-            try:
-                plain = unpack.decompress(data, largest)
-            except zlib.error:
-                plain = b""
-            if plain:
-                yield None if unpack.unconsumed_tail else _readable(plain) or "", lambda i, j, s=(low, high): s
-                continue
-        plain = _readable(data)
+            while data:
+                plain += unpack.decompress(data, largest + 1 - len(plain))
+                used += len(data) - len(unpack.unused_data)
+                if unpack.eof or len(plain) > largest:
+                    break
+                data = next(pieces, b"")
+        except zlib.error:
+            pass
         if plain:
-            def where(i: int, j: int, plain: str = plain, low: int = low, high: int = high) -> tuple[int, int]:
-                before, upto = len(plain[:i].encode()), len(plain[:j].encode())
-                return low + before * 4 // 3, min(high, low - (-upto * 4 // 3))
-            yield plain, where
+            yield None if len(plain) > largest else plain.decode("latin-1"), low, begin - (-used * 4 // 3)
+        if not unpack.eof:
+            return
+        data = unpack.unused_data
+
+
+def _packed(text: str, largest: int) -> Iterator[tuple[str | None, Where]]:
+    """What base64 holds, as it is and unpacked; None instead of a text beyond ``largest`` bytes.
+
+    Every byte becomes one character, so no sign that can't be printed or decoded hides the rest. A line may go on from the one
+    before it or begin anew, so lines are read together from every place in a group of four at which one begins.
+    """
+    for block in _BASE64.finditer(text):
+        lines = [line.span() for line in _BASE64_LINE.finditer(text, *block.span())]
+        begins = [0, *accumulate(high - low for low, high in lines)]
+        code = "".join(text[low:high] for low, high in lines).translate(_URL_SAFE)
+
+        def place(i: int, j: int, lines: list = lines, begins: list = begins) -> tuple[int, int]:
+            """From characters of ``code`` to those of the text."""
+            j = max(i + 1, min(j, begins[-1]))
+            first, last = bisect_right(begins, i) - 1, bisect_left(begins, j) - 1
+            return lines[first][0] + i - begins[first], lines[last][0] + j - begins[last]
+
+        read: set[int] = set()
+        done = 0
+        for begin in begins[:-1]:
+            if begin % 4 not in read:
+                read.add(begin % 4)
+                yield _decoded(code[begin:]).decode("latin-1"), lambda i, j, begin=begin, place=place: place(
+                    begin + i * 4 // 3, begin - (-j * 4 // 3))
+            if begin >= done:
+                for plain, low, done in _unpacked(code, begin, largest):
+                    yield plain, lambda i, j, s=place(low, done): s
 
 
 def find_secrets(text: str, largest: int = 1 << 26) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, depth) by start and kind; depth 0 is the text as it stands, a place is listed once."""
     found: dict[tuple[int, int, int], int] = {}
-    layers: list[tuple[str, int, list[Where]]] = [(text, 0, [])]
-    seen = {text}
+    layers: deque[tuple[str, int, list[Where]]] = deque([(text, 0, [])])
+    seen = {(text, 0, len(text))}
     while layers:
-        layer, depth, way = layers.pop(0)
+        layer, depth, way = layers.popleft()
 
         def place(i: int, j: int, way: list[Where] = way) -> tuple[int, int]:
             for where in reversed(way):
@@ -125,8 +161,8 @@ def find_secrets(text: str, largest: int = 1 << 26) -> list[tuple[str, int, int,
             if inner is None:
                 i, j = place(*where(0, 0))
                 found.setdefault((i, len(KINDS), j), depth + 1)
-            elif inner and inner not in seen:
-                seen.add(inner)
+            elif inner and (known := (inner, *place(*where(0, len(inner))))) not in seen:
+                seen.add(known)
                 layers.append((inner, depth + 1, [*way, where]))
     return [([*KINDS, "oversize"][kind], i, j, depth) for (i, kind, j), depth in sorted(found.items())]
 

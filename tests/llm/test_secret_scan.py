@@ -1,5 +1,6 @@
 import base64
 import gzip
+import random
 import re
 import urllib.parse
 import zlib
@@ -49,6 +50,22 @@ def test_only_the_value_is_escaped():
             ("assign", text[re.search("password|token", text).start():end], 1)]
 
 
+def test_layers_with_odd_characters_and_wrapped_base64():
+    rng = random.Random(0)
+    filler = "".join(chr(rng.randrange(33, 127)) for _ in range(300)).replace("%", "")
+    for odd in ("\u00a0", "\ufeff", "\u200b", "\f", "\0", "é"):
+        plain = f"{odd} {filler}\n{SECRET} {filler}".encode()
+        for data in (plain, zlib.compress(plain), gzip.compress(b"first") + gzip.compress(plain), plain + b"\xff"):
+            for wrapped in (base64.encodebytes(data).decode(), base64.b64encode(data).decode(),
+                            base64.encodebytes(data).decode().replace("\n", "\r\n  ")):
+                for before in ("", "see\n", "some/long/path/to/a/file\n"):
+                    found = find_secrets(f"{before}{wrapped} after")
+                    assert [f[0] for f in found] == ["assign"], (odd, before, wrapped)
+                    assert len(before) <= found[0][1] < found[0][2] <= len(before + wrapped)
+    once = base64.b64encode(SECRET.encode()).decode()
+    assert len(find_secrets(f"{once} and {once}")) == 2
+
+
 def test_oversize_layers_are_reported_and_loops_end():
     packed = base64.b64encode(zlib.compress(b"a" * 100_000)).decode()
     assert [f[0] for f in find_secrets(packed, largest=1000)] == ["oversize"]
