@@ -12,6 +12,7 @@ import hmac
 import re
 from calendar import monthrange
 from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,15 +88,34 @@ def _date(found: re.Match, key: bytes) -> str | None:
             return sign.join(f"{new[name]:0{4 if name == 'y' else 2}d}" for name in order)
 
 
+#: Country codes by the most digits that a number may have after them; other numbers have up to 15 in all.
+_CODES = {
+    8: "45|47|53|65|852",
+    9: "27|3[1-46]|4[0168]|5[16]|61|66|93|94|351|353|380|420|421|97[12]",
+    10: "1|7|20|30|44|52|57|58|60|63|64|8[124]|9[01258]",
+    11: "39|49|54|55|86",
+}
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?")
+
+
+def _phone_pattern() -> str:
+    """A number ends with the last group of digits that fits its country, so a number after it isn't taken for a part."""
+    more = r"(?:\)[ .-]?|[ .-](?:\(|(?=\d\d)))?\d"
+    known = [rf"(?:{codes})(?:[ .-]?\(0\))?[ .-]?\(?\d(?:{more}){{6,{most - 1}}}(?!\w)" for most, codes in _CODES.items()]
+    return (rf"(?<![\w.+-])(?:\+(?:{'|'.join(known)}|\d(?:(?:[ .-]?\(|\)[ .-]?|[ .-])?\d){{7,14}}(?!\w))"
+            r"|(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\w|-\d))")
+
+
 def _phone(found: re.Match, key: bytes) -> str | None:
     """Keeps the country code and the way the digits are grouped."""
-    country = re.match(r"\+\d{1,3}(?=[ (.-])|", found[0])[0]
-    if not 7 <= sum(c.isdigit() for c in found[0]) - len(country) + bool(country) <= 15:
-        return None
+    country = _COUNTRY.match(found[0])
+    country = country[0] if country else ""
     # the same number is the same person however it is grouped
     rest = found[0][len(country):]
-    digits = _characters("".join(c for c in rest if c.isdigit()), key)
-    new = iter(digits)
+    digits = "".join(c for c in rest if c.isdigit())
+    if len(digits) < 7:
+        return None
+    new = iter(_characters(digits, key))
     return country + "".join(next(new) if c.isdigit() else c for c in rest)
 
 
@@ -105,36 +125,38 @@ def _email(found: re.Match, key: bytes) -> str | None:
     return f"{_characters(found[1], key + host.lower().encode())}@{_characters(host.lower(), key)}{dot}{top}"
 
 
-#: Kind, pattern and what makes a pseudonym of a match, or None where the match isn't valid.
+#: Kind, pattern and what makes a pseudonym of a match, or None where the match isn't valid. Cards come last, as
+#: their pattern takes any digits.
 KINDS: list[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]]] = [
     ("email", re.compile(r"(?<![\w.+-])([A-Za-z0-9_+-]++(?:\.[A-Za-z0-9_+-]+)*+)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"), _email),
     ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"), _address),
     ("date", re.compile(r"(?<![\w/.-])(?:(?P<year_first>(\d{4})([-/.])(\d\d)\3(\d\d))|(\d\d)([-/.])(\d\d)\7(\d{4}))(?![\w]|[/-]\d)"), _date),
+    ("phone", re.compile(_phone_pattern(), re.ASCII), _phone),
     ("card", re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)"), _card),
-    ("phone", re.compile(r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w]|-\d)"), _phone),
 ]
+_COUNTED = ["email", "address", "date", "card", "phone"]
 _ANY = re.compile(r"[0-9@]")
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with pseudonyms, and how many values of each kind it had. Kinds come in order; no value is taken twice."""
-    counts = dict.fromkeys([kind for kind, *_ in KINDS], 0)
+    counts = dict.fromkeys(_COUNTED, 0)
     if not _ANY.search(text):
         return text, counts
     taken: list[tuple[int, int, str]] = []
     for kind, pattern, make in KINDS:
         if kind == "email" and "@" not in text:
             continue
-        for found in pattern.finditer(text):
-            low, high = found.span()
-            if any(low < j and i < high for i, j, _ in taken):
-                continue
+        # only between the values taken so far, so none of them hides a value beside it
+        begins, ends = [0, *(high for _, high, _ in taken)], [*(low for low, *_ in taken), len(text)]
+        for found in chain.from_iterable(map(pattern.finditer, repeat(text), begins, ends)):
             new = make(found, key + kind.encode())
             if new is not None:
-                taken.append((low, high, new))
+                taken.append((*found.span(), new))
                 counts[kind] += 1
+        taken.sort()
     parts, done = [], 0
-    for low, high, new in sorted(taken):
+    for low, high, new in taken:
         parts += text[done:low], new
         done = high
     return "".join([*parts, text[done:]]), counts
@@ -151,8 +173,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
     ship_kernels()
     docs = docs.drop(name)
     secret = hashlib.sha256(key.encode()).digest()
-    kinds = [kind for kind, *_ in KINDS]
-    field = T.StructType([T.StructField(kind, T.IntegerType()) for kind in kinds])
+    field = T.StructType([T.StructField(kind, T.IntegerType()) for kind in _COUNTED])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text_column):
@@ -161,7 +182,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
             found = [pseudonymise(text or "", secret) for text in texts]
             columns = list(batch.columns)
             columns[at] = pa.array([None if old is None else new for old, (new, _) in zip(texts, found)], columns[at].type)
-            counts = pa.array([c for _, c in found], pa.struct([(kind, pa.int32()) for kind in kinds]))
+            counts = pa.array([c for _, c in found], pa.struct([(kind, pa.int32()) for kind in _COUNTED]))
             yield pa.RecordBatch.from_arrays([*columns, counts], [*batch.schema.names, name])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, field)]))

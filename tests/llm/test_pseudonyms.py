@@ -28,6 +28,21 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonymise("4111 1111 1111 1111", KEY)[0].replace(" ", "") == pseudonymise("4111111111111111", KEY)[0]
 
 
+def test_phone_numbers_end_before_other_numbers():
+    # made-up personal data
+    for phone in ("+1 (555) 123-4567", "+1 555.123.4567", "+15551234567", "+44 20 7946 0958", "+44 (0)20 7946 0958",
+                  "+33 1 23 45 67 89", "+49 (30) 1234567", "+45 12 34 56 78", "+595 21 123 4567", "(555) 123-4567"):
+        alone, counts = pseudonymise(phone, KEY)
+        assert counts["phone"] == 1 and alone != phone and (phone[0] == "(" or alone[:2] == phone[:2]), phone
+        for after, kind in (("192.168.10.20", "address"), ("2024-03-05", "date"), ("4111 1111 1111 1111", "card")):
+            new, counts = pseudonymise(f"{phone} {after}", KEY)
+            assert new == f"{alone} {pseudonymise(after, KEY)[0]}" and counts[kind] == counts["phone"] == 1, (phone, after)
+        if phone[:4] != "+595":
+            assert pseudonymise(f"{phone} 2024 5", KEY)[0] == f"{alone} 2024 5", phone
+    links = {re.sub(r"\D", "", pseudonymise(p, KEY)[0])[-10:] for p in ("+1 (555) 123-4567", "+15551234567", "555-123-4567")}
+    assert len(links) == 1
+
+
 def test_other_numbers_stay():
     text = "4111111111111112 999.1.1.1 1.2.3.4.5 2023-02-30 1850-01-01 12345 a@b 3.14 v1.2.3 10-20 $$$ 100%"
     assert pseudonymise(text, KEY) == (text, dict.fromkeys(["email", "address", "date", "card", "phone"], 0))
