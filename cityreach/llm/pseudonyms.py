@@ -69,21 +69,27 @@ def _address(found: re.Match, key: bytes) -> str | None:
 
 
 def _date(found: re.Match, key: bytes) -> str | None:
-    """A date of the years 1900 to 2099; the permutation is repeated until it gives a date again."""
-    order = "ymd" if found["year_first"] else "dmy"
-    digits = [g for g in found.groups()[1:] if g and g.isdigit()]
-    date = {name: int(value) for name, value in zip(order, digits)}
+    """A date of the years 1900 to 2099; month first where day first is no date.
+
+    The permutation is repeated until it gives a date again. Days above 12 stay above 12, so that a date with the month first
+    can't be read as another one.
+    """
+    digits = [int(g) for g in found.groups()[1:] if g and g.isdigit()]
 
     def valid(year: int, month: int, day: int) -> bool:
         return 1900 <= year < 2100 and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
 
-    if not valid(date["y"], date["m"], date["d"]):
+    for order in ("ymd",) if found["year_first"] else ("dmy", "mdy"):
+        date = dict(zip(order, digits))
+        if valid(date["y"], date["m"], date["d"]):
+            break
+    else:
         return None
     symbols = [date["y"] - 1900, date["m"] - 1, date["d"] - 1]
     while True:
         symbols = permute(symbols, [200, 12, 31], key)
         new = {"y": symbols[0] + 1900, "m": symbols[1] + 1, "d": symbols[2] + 1}
-        if valid(new["y"], new["m"], new["d"]):
+        if valid(new["y"], new["m"], new["d"]) and (new["d"] > 12) == (date["d"] > 12):
             sign = found[0][4 if order == "ymd" else 2]
             return sign.join(f"{new[name]:0{4 if name == 'y' else 2}d}" for name in order)
 
@@ -130,7 +136,8 @@ def _email(found: re.Match, key: bytes) -> str | None:
 KINDS: list[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]]] = [
     ("email", re.compile(r"(?<![\w.+-])([A-Za-z0-9_+-]++(?:\.[A-Za-z0-9_+-]+)*+)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"), _email),
     ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"), _address),
-    ("date", re.compile(r"(?<![\w/.-])(?:(?P<year_first>(\d{4})([-/.])(\d\d)\3(\d\d))|(\d\d)([-/.])(\d\d)\7(\d{4}))(?![\w]|[/-]\d)"), _date),
+    ("date", re.compile(r"(?<![\w/.-])(?:(?P<year_first>(\d{4})([-/.])(\d\d)\3(\d\d))|(\d\d)([-/.])(\d\d)\7(\d{4}))"
+                        r"(?:(?=[Tt]\d\d|Z\b)|(?![\w]|[/-]\d))"), _date),
     ("phone", re.compile(_phone_pattern(), re.ASCII), _phone),
     ("card", re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)"), _card),
 ]

@@ -43,6 +43,18 @@ def test_phone_numbers_end_before_other_numbers():
     assert len(links) == 1
 
 
+def test_dates_in_timestamps_and_with_the_month_first():
+    # made-up personal data
+    plain = pseudonymise("2024-03-25", KEY)[0]
+    for time in ("T10:11:12", "T10:11:12.5Z", "t10:11", "Z", " 10:11:12", "T101112"):
+        assert pseudonymise(f"2024-03-25{time}", KEY)[0] == plain + time != f"2024-03-25{time}"
+    year, month, day = plain.split("-")
+    assert pseudonymise("03/25/2024 25/03/2024", KEY)[0] == f"{month}/{day}/{year} {day}/{month}/{year}"
+    every = [f"{a:02}/{b:02}/1980" for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12 and max(a, b) < 29]
+    assert len({pseudonymise(date, KEY)[0] for date in every}) == len(every)
+    assert pseudonymise("13/25/1980 2024-03-25x", KEY)[0] == "13/25/1980 2024-03-25x"
+
+
 def test_other_numbers_stay():
     text = "4111111111111112 999.1.1.1 1.2.3.4.5 2023-02-30 1850-01-01 12345 a@b 3.14 v1.2.3 10-20 $$$ 100%"
     assert pseudonymise(text, KEY) == (text, dict.fromkeys(["email", "address", "date", "card", "phone"], 0))
