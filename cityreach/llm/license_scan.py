@@ -3,7 +3,8 @@
 Every pair of neighbouring words of every text is joined with the same pairs in the notices. Pairs that
 stem from one copy of a notice have the same difference between both positions, its diagonal. A word
 added to or missing from a copy moves the rest to a neighbouring diagonal; such neighbours are merged.
-The share of a notice's pairs that a place has decides whether the notice stands there.
+The share of a notice's pairs that a place has decides whether the notice stands there. Then the place is verified: it must
+have the pairs that tell the license from its other versions, and none that belong to a related license.
 """
 
 from __future__ import annotations
@@ -37,6 +38,13 @@ NOTICES = [
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
+#: The words in a license's notices that name its version; a copy must have them where the notice does.
+VERSIONS = {"apache-2.0": "version 2", "gpl-3.0": "version 3", "mpl-2.0": "2 0", "cc-by-nc-4.0": "4 0"}
+#: Words that go on as another license does.
+RELATED = {
+    "gpl-3.0": ["GNU Lesser", "GNU Library", "GNU Affero"],
+    "cc-by-nc-4.0": ["NC SA", "NC ND", "NonCommercial ShareAlike", "NonCommercial NoDerivatives", "NonCommercial NoDerivs"],
+}
 # Diagonals this close belong to one copy: so many words may be added or missing between two pairs.
 NEAR = 3
 # Share of a notice's word pairs that a copy must have.
@@ -49,12 +57,25 @@ def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """(pair, at, notice, label, pairs, exact): a few hundred rows from the constants above."""
+    """(pair, at, notice, label, pairs, exact, versioned, sign): a few hundred rows from the constants above.
+
+    ``sign`` is 1 for the pair that names the version, which a ``versioned`` notice has, 2 for pairs of related licenses, else 0.
+    """
     notices = [(label, text, True) for text, label in PHRASES.items()] + [(*notice, False) for notice in NOTICES]
     found, at = _pairs(pa.array([text for _, text, _ in notices]))
-    rows = [(int(found[k]), k - int(at[i]), i, label, int(at[i + 1] - at[i]) - 1, exact)
-            for i, (label, _, exact) in enumerate(notices) for k in range(at[i], at[i + 1] - 1)]
-    return spark.createDataFrame(rows, "pair long, at int, notice int, label string, pairs int, exact boolean")
+    rows = []
+    for i, (label, text, exact) in enumerate(notices):
+        pairs = found[at[i]:at[i + 1] - 1].tolist()
+        version = int(_pairs(pa.array([VERSIONS[label]]))[0][0]) if label in VERSIONS else None
+        common = (i, label, len(pairs), exact, int(version in pairs))
+        rows += [(pair, k, *common, int(pair == version)) for k, pair in enumerate(pairs)]
+        words = hash_words(pa.array([text]), ALPHANUMERIC).hashes.tolist()
+        for related in RELATED.get(label, []):
+            first = int(hash_words(pa.array([related]), ALPHANUMERIC).hashes[0])
+            if first in words:
+                rows.append((int(_pairs(pa.array([related]))[0][0]), words.index(first), *common, 2))
+    return spark.createDataFrame(
+        rows, "pair long, at int, notice int, label string, pairs int, exact boolean, versioned int, sign int")
 
 
 def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +110,10 @@ def find_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     hits = (rows.select("row", "text").mapInArrow(_word_pairs, "row long, pairs array<long>")
             .select("row", F.posexplode("pairs").alias("word", "pair"))
             .join(F.broadcast(_templates(docs.sparkSession)), "pair"))
+    own = F.when(F.col("sign") < 2, F.col("word"))
     votes = hits.groupBy("row", "notice", (F.col("word") - F.col("at")).alias("diagonal")).agg(
-        F.countDistinct("word").alias("votes"), F.min("word").alias("low"), F.max("word").alias("high"),
-        *(F.first(c).alias(c) for c in ("label", "pairs", "exact")))
+        F.countDistinct(own).alias("votes"), F.min(own).alias("low"), F.max(own).alias("high"), F.bit_or("sign").alias("signs"),
+        *(F.first(c).alias(c) for c in ("label", "pairs", "exact", "versioned")))
     exact = votes.where("exact and votes = pairs").withColumn("share", F.lit(1.0))
 
     order = Window.partitionBy("row", "notice").orderBy("diagonal", "low")
@@ -99,9 +121,10 @@ def find_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     merged = (votes.where("not exact").withColumn("copy", F.sum(apart.cast("int")).over(order))
               .groupBy("row", "notice", "copy").agg(
                   F.sum("votes").alias("votes"), F.min("low").alias("low"), F.max("high").alias("high"),
-                  *(F.first(c).alias(c) for c in ("label", "pairs", "exact"))))
+                  F.bit_or("signs").alias("signs"),
+                  *(F.first(c).alias(c) for c in ("label", "pairs", "exact", "versioned"))))
     # a place much longer than the notice is no copy of it, however many pairs it has
-    close = merged.where((F.col("votes") >= LEAST_SHARE * F.col("pairs"))
+    close = merged.where((F.col("votes") >= LEAST_SHARE * F.col("pairs")) & (F.col("signs") == F.col("versioned"))
                          & (F.col("high") - F.col("low") < F.col("pairs") * 1.5 + NEAR))
     close = close.withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))
 

@@ -37,3 +37,15 @@ def test_changed_notices_are_found_and_scattered_words_are_not(spark):
     found = {(r.doc_id, p.label, p.start) for r in got for p in r.places if not p.exact}
     assert set(want) <= found and not any(doc == 99 for doc, *_ in found)
     assert find_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_other_versions_and_related_licenses_are_told_apart(spark):
+    changes = [("version 3", "version 2"), ("GNU General", "GNU Lesser General"), ("GNU General", "GNU Affero General"),
+               ("Version 2.0", "Version 1.1"), ("v. 2.0", "v. 1.1"), ("BY-NC", "BY-NC-SA"), (" 4.0", " 3.0"),
+               ("NonCommercial", "NonCommercial-NoDerivatives")]
+    other = [notice.replace(*change) for _, notice in NOTICES for change in changes if change[0] in notice]
+    same = ["licensed under the GNU General Public License, version 2, or version 3",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"]
+    got = find_notices(spark.createDataFrame(list(enumerate(other + same)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [p.label for p in r.places if not p.exact] for r in got}
+    assert [found[i] for i in range(len(found))] == [[]] * len(other) + [["gpl-3.0"], ["mpl-2.0"]]
