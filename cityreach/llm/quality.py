@@ -46,8 +46,9 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.concatenate((ngrams(words.hashes, 2), np.zeros(min(1, len(words.hashes)), np.uint64)))
     last = words.at[1:][words.at[1:] > words.at[:-1]] - 1
     pairs[last] = words.hashes[last]  # a text's last word has no pair and counts twice
-    for gap in (1, 2):  # pairs that come back to a word at once are one and the same feature
-        pairs[:-gap][words.hashes[gap:] == words.hashes[:-gap]] = _REPEATED
+    text = np.repeat(np.arange(len(texts)), np.diff(words.at))
+    for gap in (1, 2):  # pairs that come back to a word of their text at once are one and the same feature
+        pairs[:-gap][(words.hashes[gap:] == words.hashes[:-gap]) & (text[gap:] == text[:-gap])] = _REPEATED
     both = np.stack((words.hashes, pairs), axis=1).ravel()
     return (both % np.uint64(buckets)).astype(np.int64), words.at * 2
 
@@ -117,8 +118,9 @@ def score(docs: DataFrame, weights: np.ndarray | None, text_column: str = "text"
         weights = model.value
         for batch in chunks(batches, text_column):
             found, at = _features(batch.column(text_column), len(weights) - 1)
-            sums = np.concatenate(([0.0], np.cumsum(weights[found])))
-            mean = (sums[at[1:]] - sums[at[:-1]]) / np.maximum(1, np.diff(at))
+            # each text is summed by itself, so that equal texts have equal scores to the last bit
+            sums = np.add.reduceat(np.append(weights[found], 0.0), at[:-1])
+            mean = np.where(at[1:] > at[:-1], sums, 0.0) / np.maximum(1, np.diff(at))
             scores = 1 / (1 + np.exp(-np.clip(mean + weights[-1], -35, 35)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, name])
 

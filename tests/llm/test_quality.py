@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from cityreach.llm.quality import Training, score, train
 
 
@@ -20,6 +22,13 @@ def test_held_out_accuracy(spark):
     assert sum((r.score >= 0.7) == (r.label == 1) for r in found) > 0.97 * len(found)
 
 
+def test_scores_do_not_depend_on_other_rows(spark):
+    weights = np.random.default_rng(0).normal(0, 3, 1025)
+    texts = ["Thtion.", "Thtion.", "Thtion.", "", "a b", "b a", "a b", "word", "word", "Thtion."]
+    found = score(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), weights).collect()
+    assert len({(r.text, r.score) for r in found}) == len(set(texts))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, 5), (1, "", 5), (2, " \n ", None), (None, "word", 1), (3, "long " * 300_000, 1)]
     docs = spark.createDataFrame(rows, "id long, text string, score int")
