@@ -13,7 +13,7 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,7 +53,7 @@ def _scan(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, found.start(), found.end()
 
 
-def _escapes(text: str) -> Iterator[tuple[str, Where]]:
+def _escapes(text: str) -> Iterator[tuple[str, Where, bool]]:
     """The whole text with URL and Unicode escapes undone once, as a name and its value need not be escaped alike.
 
     An escaped byte becomes one character; all that is searched for is ASCII.
@@ -70,7 +70,7 @@ def _escapes(text: str) -> Iterator[tuple[str, Where]]:
 
     inner = _ESCAPE.sub(plain, text)
     if at:
-        yield inner, lambda i, j: (i + longer[bisect_left(at, i)], j + longer[bisect_left(at, j)])
+        yield inner, lambda i, j: (i + longer[bisect_left(at, i)], j + longer[bisect_left(at, j)]), False
 
 
 def _is_packed(data: bytes) -> bool:
@@ -84,10 +84,12 @@ def _decoded(code: str) -> bytes:
     return base64.b64decode(code + "=" * (-len(code) % 4))
 
 
-def _unpacked(code: str, begin: int, largest: int) -> Iterator[tuple[str | None, int, int]]:
-    """The texts of compressed streams that follow each other from ``begin``, and from where to where in ``code`` each stands.
+def _unpacked(code: str, begin: int, largest: int) -> Iterator[tuple[str, int, int, int, bool]]:
+    """(text, low, high, done, part) of compressed streams that follow each other from ``begin``.
 
-    A damaged stream gives what comes before the damage.
+    A stream stands from ``low`` to ``high`` in ``code`` and was read up to ``done``. One beyond ``largest`` bytes comes in parts,
+    each with the last half of the one before it; its place goes on to the end of ``code``. A damaged stream gives what comes
+    before the damage.
     """
     pieces = (_decoded(code[at:at + 64]) for at in range(begin, len(code), 64))
     data, used = b"", 0  # bytes at hand, and how many were used up before them
@@ -96,25 +98,34 @@ def _unpacked(code: str, begin: int, largest: int) -> Iterator[tuple[str | None,
             data += piece
         if not _is_packed(data):
             return
-        low, unpack, plain = begin + used * 4 // 3, zlib.decompressobj(47), bytearray()  # either header
+        low, unpack, plain, part = begin + used * 4 // 3, zlib.decompressobj(47), bytearray(), False  # either header
         try:
-            while data:
-                plain += unpack.decompress(data, largest + 1 - len(plain))
-                used += len(data) - len(unpack.unused_data)
-                if unpack.eof or len(plain) > largest:
+            while True:
+                room = largest - len(plain)
+                more = unpack.decompress(data, room)
+                plain += more
+                used += len(data) - len(unpack.unused_data) - len(unpack.unconsumed_tail)
+                if unpack.eof:
+                    break
+                data = unpack.unconsumed_tail
+                if len(more) == room:
+                    part = True
+                    yield plain.decode("latin-1"), low, len(code), low, part
+                    del plain[:largest // 2]
+                elif not (data := data or next(pieces, b"")):
                     break
-                data = next(pieces, b"")
         except zlib.error:
             pass
+        done = begin - (-used * 4 // 3)
         if plain:
-            yield None if len(plain) > largest else plain.decode("latin-1"), low, begin - (-used * 4 // 3)
+            yield plain.decode("latin-1"), low, len(code) if part else done, done, part
         if not unpack.eof:
             return
         data = unpack.unused_data
 
 
-def _packed(text: str, largest: int) -> Iterator[tuple[str | None, Where]]:
-    """What base64 holds, as it is and unpacked; None instead of a text beyond ``largest`` bytes.
+def _packed(text: str, largest: int) -> Iterator[tuple[str, Where, bool]]:
+    """What base64 holds, as it is and unpacked, and whether it is only a part of what was unpacked.
 
     Every byte becomes one character, so no sign that can't be printed or decoded hides the rest. A line may go on from the one
     before it or begin anew, so lines are read together from every place in a group of four at which one begins.
@@ -136,15 +147,21 @@ def _packed(text: str, largest: int) -> Iterator[tuple[str | None, Where]]:
             if begin % 4 not in read:
                 read.add(begin % 4)
                 yield _decoded(code[begin:]).decode("latin-1"), lambda i, j, begin=begin, place=place: place(
-                    begin + i * 4 // 3, begin - (-j * 4 // 3))
+                    begin + i * 4 // 3, begin - (-j * 4 // 3)), False
             if begin >= done:
-                for plain, low, done in _unpacked(code, begin, largest):
-                    yield plain, lambda i, j, s=place(low, done): s
+                for plain, low, high, done, part in _unpacked(code, begin, largest):
+                    yield plain, lambda i, j, s=place(low, high): s, part
 
 
 def find_secrets(text: str, largest: int = 1 << 26) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, depth) by start and kind; depth 0 is the text as it stands, a place is listed once."""
     found: dict[tuple[int, int, int], int] = {}
+    kinds = [*KINDS, "oversize"]
+
+    def note(kind: str, i: int, j: int, depth: int) -> None:
+        key = i, kinds.index(kind), j
+        found[key] = min(depth, found.get(key, depth))
+
     layers: deque[tuple[str, int, list[Where]]] = deque([(text, 0, [])])
     seen = {(text, 0, len(text))}
     while layers:
@@ -156,15 +173,18 @@ def find_secrets(text: str, largest: int = 1 << 26) -> list[tuple[str, int, int,
             return i, j
 
         for kind, i, j in _scan(layer):
-            found.setdefault((place(i, j)[0], KINDS.index(kind), place(i, j)[1]), depth)
-        for inner, where in (*_escapes(layer), *_packed(layer, largest)):
-            if inner is None:
-                i, j = place(*where(0, 0))
-                found.setdefault((i, len(KINDS), j), depth + 1)
+            note(kind, *place(i, j), depth)
+        for inner, where, part in chain(_escapes(layer), _packed(layer, largest)):
+            if part:  # searched at once with all below it, so only one part is held
+                span = place(*where(0, 0))
+                for kind, _, _, deeper in find_secrets(inner, largest):
+                    note(kind, *span, depth + 1 + deeper)
+                if any(block.end() - block.start() > largest // 2 for block in _BASE64.finditer(inner)):
+                    note("oversize", *span, depth + 1)
             elif inner and (known := (inner, *place(*where(0, len(inner))))) not in seen:
                 seen.add(known)
                 layers.append((inner, depth + 1, [*way, where]))
-    return [([*KINDS, "oversize"][kind], i, j, depth) for (i, kind, j), depth in sorted(found.items())]
+    return [(kinds[kind], i, j, depth) for (i, kind, j), depth in sorted(found.items())]
 
 
 FINDINGS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
@@ -177,7 +197,8 @@ def scan_secrets(docs: DataFrame, text_column: str = "text", name: str = "secret
 
     ``depth`` counts the encodings around a secret; 0 means it stands in the text as such. A place found in several layers counts
     at its least depth. A null or empty text has an empty list. A compressed layer that unpacks to more than
-    ``largest_layer`` bytes is not searched but listed as kind ``oversize``. A column that is already called
+    ``largest_layer`` bytes is searched in overlapping parts. Only where it holds a single stretch of base64 longer than half of
+    that, which no part may have whole, it is also listed as kind ``oversize``. A column that is already called
     ``name`` is replaced.
     """
     ship_kernels()

@@ -68,10 +68,19 @@ def test_layers_with_odd_characters_and_wrapped_base64():
 
 def test_oversize_layers_are_reported_and_loops_end():
     packed = base64.b64encode(zlib.compress(b"a" * 100_000)).decode()
-    assert [f[0] for f in find_secrets(packed, largest=1000)] == ["oversize"]
+    assert [f[0] for f in find_secrets(packed, largest=1000)] == ["hex", "oversize"]
     assert find_secrets("%25" * 50 + " %zz \\u12") == []
 
 
+def test_large_layers_are_searched_in_parts():
+    inner = base64.b64encode(zlib.compress(SECRET.encode())).decode()
+    for secret, depth in ((SECRET, 1), (inner, 2), (urllib.parse.quote(SECRET), 2)):
+        for before in (0, 970, 1490, 1990, 50_000, 99_990):
+            plain = "- " * (before // 2) + secret + " -" * (50_000 - before // 2)
+            packed = base64.b64encode(zlib.compress(plain.encode())).decode()
+            assert find_secrets(f"x {packed}", largest=1000) == [("assign", 2, 2 + len(packed.rstrip("=")), depth)]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (None, "token=abcdefgh", "x"), (3, "w" * 3_000_000, "x"), (3, "% " * 100_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, secrets string")
