@@ -87,12 +87,15 @@ class Threshold:
         if self.largest(n) > self.boundary:
             low, high = np.searchsorted(self.classes, [max(n, self.boundary + 1), self.largest(n)])
             for c in range(low, high + 1):
-                # two blocks more than can differ: a match remains though one block may be empty
-                blocks = self.differing(2 * self.classes[c]) + 2
+                # more blocks than can differ, so that most sets fill more than can differ though some blocks are empty
+                most = self.differing(2 * self.classes[c])
+                blocks = most + most // 10 + 2
                 block = (members >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
                 first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
                 names, sums = block[first], np.add.reduceat(scrambled, first)
-                if blocks - len(first) >= 2:
+                # a set that fills more blocks than can differ shares one of these with each partner; only where both
+                # fill fewer may all they share be empty
+                if len(first) <= self.differing(n + min(self.largest(n), self.classes[c])):
                     empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), names)
                     names, sums = np.concatenate((names, empty)), np.concatenate((sums, np.zeros_like(empty)))
                 found.append(mix(sums + mix(names + np.uint64((c + 1) << 40))))

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cityreach.llm.jaccard_join import Threshold, similar_groups
@@ -75,3 +76,20 @@ def test_empty_table_and_clashing_columns(spark):
 def test_boundary_follows_the_cost_of_subsets():
     assert Threshold(90).boundary == 19
     assert Threshold(80).boundary == 9
+
+
+def test_linked_sets_share_a_key_and_unrelated_ones_do_not():
+    rng = np.random.default_rng(0)
+    for percent in (80, 90):
+        threshold, before = Threshold(percent), np.empty(0, np.uint64)
+        for n in [*range(5, 60), *rng.integers(60, 3000, 150).tolist()]:
+            members = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+            keys = threshold.keys(members)
+            if n >= 300:
+                assert not len(np.intersect1d(keys, before)), n
+                before = np.concatenate((before, keys))
+            lacking = rng.permutation(members)[:-(-n * percent // 100)]
+            swapped = n - threshold.shared(2 * n)
+            other = np.concatenate((rng.permutation(members)[swapped:], rng.integers(0, 1 << 64, swapped, np.uint64)))
+            for partner in (lacking, other):
+                assert len(np.intersect1d(keys, threshold.keys(np.unique(partner)))), n
