@@ -219,19 +219,6 @@ def repair(geom: Column) -> Column:
     return F.pandas_udf(_repair_batch, REPAIRED)(geom["kind"], geom["parts"])
 
 
-def _centroid_batch(kind: pd.Series, parts: pd.Series) -> pd.DataFrame:
-    xs, ys = [], []
-    for k, p in zip(kind, parts):
-        if p is None:
-            xs.append(None)
-            ys.append(None)
-            continue
-        x, y = gk.centroid_xy(k, _lists_to_parts(p))
-        xs.append(x)
-        ys.append(y)
-    return pd.DataFrame({"x": xs, "y": ys})
-
-
 def _wkb_centroid_batch(wkb: pd.Series) -> pd.DataFrame:
     kinds, xs, ys, lons, lats = [], [], [], [], []
     for b in wkb:
@@ -257,13 +244,19 @@ def _wkb_centroid_batch(wkb: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"kind": kinds, "x": xs, "y": ys, "lon": lons, "lat": lats})
 
 
-KIND_XY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+KIND_XY = T.StructType(
+    [T.StructField("kind", T.StringType())]
+    + [T.StructField(n, T.DoubleType()) for n in ("x", "y", "lon", "lat")]
+)
+
 
+def wkb_mercator_centroid(wkb: Column) -> Column:
+    """Geometry type, web-mercator centroid (x, y) and the same point in degrees (lon, lat).
 
-def centroid(geom: Column) -> Column:
-    """Area-weighted centroid (holes subtracted) of a polygon or multipolygon; a point is itself."""
+    The input is WKB in degrees. A point keeps its own degrees exactly; other shapes are measured in web-mercator.
+    """
     ship_kernels()
-    return F.pandas_udf(_centroid_batch, XY)(geom["kind"], geom["parts"])
+    return F.pandas_udf(_wkb_centroid_batch, KIND_XY)(wkb)
 
 
 def _simplify_batch(parts: pd.Series, tol: pd.Series) -> pd.DataFrame:
