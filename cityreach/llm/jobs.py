@@ -7,12 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.llm import byte_bpe, exact_dedup, jaccard_join, license_scan, line_dedup, pseudonyms, quality, secret_scan
+from cityreach.llm import (
+    byte_bpe, exact_dedup, jaccard_join, license_scan, line_dedup, pseudonyms, quality, secret_scan, toxicity,
+)
 from cityreach.llm.decontaminate import find_leaks
 from cityreach.sources.tables import read_table
 
 # A text below this score is rejected.
 LEAST_QUALITY = 0.7
+# A text from this score on is toxic.
+LEAST_TOXICITY = 0.5
 
 
 def held_out() -> Column:
@@ -34,6 +38,16 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, to set attacks aside, with a fifth of all documents held out to judge the model."""
+    judged = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    known = read_table(spark, folder, "labels").where(~judged).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.train(docs.join(known, "doc_id")))
+    return scored.select("doc_id", judged.alias("held_out"), "score",
+                         (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted"))
+
+
 def vocabulary() -> dict[bytes, int]:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -86,6 +86,32 @@ def hash_words(texts: pa.Array, codes: np.ndarray, kinds: np.ndarray | None = No
     return Words(mix(np.add.reduceat(code, starts) * inverse[starts]), np.searchsorted(starts, at), starts, data)
 
 
+def hash_stems(texts: pa.Array, codes: np.ndarray, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each word: its hash, then one for its first bytes by each of ``lengths``, 0 if it is no longer than that.
+
+    With the rows come the n + 1 positions where texts begin.
+    """
+    data, at = utf8(texts)
+    code = codes[data]
+    inside = code != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    first = at[:-1][at[:-1] < at[1:]]
+    begins[first] = inside[first]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | begins[1:]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    power, inverse = _power_tables(len(data))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(code * power[:len(data)], dtype=np.uint64)))
+    found = np.zeros((len(starts), 1 + len(lengths)), np.uint64)
+    found[:, 0] = mix((sums[ends] - sums[starts]) * inverse[starts])
+    for k, length in enumerate(lengths, 1):
+        longer = np.flatnonzero(ends - starts > length)
+        begin = starts[longer]
+        found[longer, k] = mix((sums[begin + length] - sums[begin]) * inverse[begin] + np.uint64(length))
+    return found, np.searchsorted(starts, at)
+
+
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash for each n consecutive words; entry i covers words i to i + n - 1."""
     total = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
