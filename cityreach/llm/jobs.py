@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from cityreach.llm import (
     byte_bpe, exact_dedup, jaccard_join, license_scan, line_dedup, pseudonyms, quality, secret_scan, toxicity,
 )
+from cityreach.llm.conversation_repair import repair, with_faults
 from cityreach.llm.decontaminate import find_leaks
+from cityreach.llm.digests import joined_sha256
+from cityreach.session import reliable_checkpoint
 from cityreach.sources.tables import read_table
 
 # A text below this score is rejected.
@@ -120,3 +123,20 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document already has."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repair_report(conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the repaired turns for every id in ``conversations``, with zeros where it has no turns."""
+    rows = reliable_checkpoint(with_faults(turns))
+    counts = rows.groupBy("conv_id").agg(
+        (F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"),
+        *[F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")])
+    edits, repaired = repair(rows)
+    legal = F.regexp_count("roles", F.lit("(?=su|ua|au)"))
+    edits = edits.select("conv_id", (F.length("roles") - 1 - legal).cast("long").alias("illegal"), "cost", F.col("edits").alias("audit"))
+    digests = joined_sha256(repaired.withColumn("line", F.concat_ws(":", "role", "text")), "conv_id", "turn", "line", "\n")
+    found = conversations.join(counts, "conv_id", "left").join(edits, "conv_id", "left").join(digests, "conv_id", "left")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers],
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
