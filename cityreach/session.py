@@ -29,8 +29,18 @@ def ship_kernels() -> None:
         _shipped.add("cityreach")
 
 
+def keep_union_keys_apart(spark: SparkSession) -> None:
+    """Have Spark deal rows out anew after a union where a later step needs them by key.
+
+    From 4.1 on, Spark takes a union of sides that are dealt out by one key as dealt out by it too. But adaptive
+    execution may merge the partitions of each side differently, and then one key's rows lie in several tasks.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    keep_union_keys_apart(spark)
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.functions.text import normalize_column_name
+from cityreach.session import keep_union_keys_apart
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,6 +20,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table of the folder ``root``."""
+    keep_union_keys_apart(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -64,15 +66,6 @@ def write_text(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def with_load_order(df: DataFrame) -> DataFrame:
-    """Attach a stable row order column for operators where 'first' matters."""
-    return df.withColumn("_row_order", F.monotonically_increasing_id())
-
-
 def read_geojson_collection(spark: SparkSession, path: str, property_schema: str) -> DataFrame:
     """Features of GeoJSON FeatureCollection files: ``properties`` struct plus a ``geom`` struct.
 
