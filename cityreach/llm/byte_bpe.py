@@ -23,9 +23,8 @@ from cityreach.session import ship_kernels
 
 #: Cuts a text into the pieces that are encoded by themselves.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words, token pairs and transducer states after which a worker forgets those it has met: about 150 MB each.
-MOST_WORDS = 1_000_000
-MOST_PAIRS = 600_000
+# Words and states that a worker meets before it forgets them all: 60 and up to 200 MB.
+MOST_WORDS = 250_000
 MOST_STATES = 200_000
 
 
@@ -50,12 +49,13 @@ class Transducer:
         self.ranks = ranks
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, float]] | None] = {}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.forget()
 
     def forget(self) -> None:
+        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.start = _State(((b"", b"", ()),))
         self.states = {self.start.items: self.start}
+        self.met: set[int] = set()
 
     def halves(self, token: bytes) -> list[bytes]:
         """The two tokens that merge into ``token``; more than two if merging never gets there."""
@@ -82,8 +82,6 @@ class Transducer:
         pair = left, right
         known = self.pairs.get(pair)
         if known is None:
-            if len(self.pairs) >= MOST_PAIRS:
-                self.pairs.clear()
             known = self.pairs[pair] = self._valid(left, right)
         return known
 
@@ -123,15 +121,18 @@ class Transducer:
         items = tuple((o, b, p[len(certain):]) for o, b, p in going) if certain else tuple(going)
         after = self.states.get(items)
         if after is None:
-            after = self.states[items] = _State(items)
+            after = _State(items)
+            # most states are met once only; one that comes back is worth its memory
+            if hash(items) not in self.met:
+                self.met.add(hash(items))
+                return after, certain
+            self.states[items] = after
         state.next[byte] = after, certain
         return after, certain
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > MOST_STATES:
-            self.forget()
         out, state = [], self.start
         for byte in piece[:-1]:
             state, certain = state.next.get(byte) or self.step(state, byte)
@@ -155,6 +156,8 @@ class _Encoder(dict):
         if len(pieces) != 1:
             packed = b"".join([self[piece] for piece in pieces])
         else:
+            if len(self.transducer.met) > MOST_STATES:
+                self.transducer.forget()
             ids = self.transducer.encode(part.encode())
             packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(pieces) == 1 and len(part) <= 40:
@@ -195,25 +198,40 @@ class Utf8Stream:
         return rest
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text", name: str = "ids") -> DataFrame:
+def _text(packed: bytes | None, spell, block: int) -> str:
+    ids, stream = np.frombuffer(packed or b"", "<u4"), Utf8Stream()
+    parts = [stream.feed(b"".join(map(spell, ids[i:i + block].tolist()))) for i in range(0, len(ids), block)]
+    return "".join([*parts, stream.finish()])
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text", name: str = "ids",
+           decoded: str | None = None, block: int = 1 << 16) -> DataFrame:
     """``docs`` with a column ``name``: the token ids of each text, 4 bytes each, lowest byte first.
 
     A null text counts as empty; empty texts have no ids. Texts that look like special tokens are ordinary
-    text. A column that is already called ``name`` is replaced. ``ranks`` is a vocabulary of fixed size.
+    text. With ``decoded``, a column of that name has the text that the ids decode to, made in the same pass to check
+    them. Columns that are already called so are replaced. ``ranks`` is a vocabulary of fixed size.
     """
     ship_kernels()
-    docs = docs.drop(name)
+    added = {name: (pa.binary(), BinaryType())} | ({decoded: (pa.string(), StringType())} if decoded else {})
+    docs = docs.drop(*[c for c in added if c != text_column])
+    kept = [f for f in docs.schema.fields if f.name not in added]
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # a worker process keeps its copy of a broadcast, and with it the words and states it has met
-        encoder = shared.value.get("encoder") or _Encoder(shared.value["ranks"])
-        shared.value["encoder"] = encoder
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["ranks"])
+            shared.value["tokens"] = {rank: token for token, rank in shared.value["ranks"].items()}
+        encoder, spell = shared.value["encoder"], shared.value["tokens"].__getitem__
         for batch in chunks(batches, text_column):
             packed = [encoder.pack(text or "") for text in batch.column(text_column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(packed, pa.binary())], [*batch.schema.names, name])
+            made = [packed] + ([[_text(ids, spell, block) for ids in packed]] if decoded else [])
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(f.name) for f in kept], *[pa.array(v, kind) for v, (kind, _) in zip(made, added.values())]],
+                [*[f.name for f in kept], *added])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, BinaryType())]))
+    return docs.mapInArrow(run, StructType([*kept, *[StructField(c, kind) for c, (_, kind) in added.items()]]))
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids", name: str = "decoded",
@@ -227,15 +245,10 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids",
     tokens = tokens.drop(name)
     vocabulary = tokens.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
-    def text(packed: bytes | None, spell) -> str:
-        ids, stream = np.frombuffer(packed or b"", "<u4"), Utf8Stream()
-        parts = [stream.feed(b"".join(map(spell, ids[i:i + block].tolist()))) for i in range(0, len(ids), block)]
-        return "".join([*parts, stream.finish()])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spell = vocabulary.value.__getitem__
         for batch in chunks(batches, ids_column):
-            texts = [text(packed, spell) for packed in batch.column(ids_column).to_pylist()]
+            texts = [_text(packed, spell, block) for packed in batch.column(ids_column).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
 
     return tokens.mapInArrow(run, StructType([*tokens.schema.fields, StructField(name, StringType())]))

@@ -58,9 +58,8 @@ def vocabulary() -> dict[bytes, int]:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of ids and decoded texts, to compare tokenised corpora without moving them."""
-    ranks = vocabulary()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    tokens = byte_bpe.decode(byte_bpe.encode(docs, ranks).drop("text"), ranks)
+    tokens = byte_bpe.encode(docs, vocabulary(), decoded="decoded")
     return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -24,12 +24,29 @@ def test_ids_equal_those_of_merging_and_decode_to_the_text(spark, ranks):
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(2000)]
     texts += [part * 3000 for part in parts] + ["", None, "<|endoftext|>"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
-    for row in decode(encode(docs, ranks), ranks).collect():
+    for row in decode(encode(docs, ranks, decoded="same_pass"), ranks).collect():
+        assert row.same_pass == row.decoded
         assert np.frombuffer(row.ids, "<u4").tolist() == other.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "")
     assert decode(encode(docs.limit(0), ranks), ranks).count() == 0
 
 
+def test_forgetting_changes_no_ids(ranks, monkeypatch):
+    rng = random.Random(4)
+    text = " ".join("".join(rng.choices("aeiourstln", k=rng.randint(1, 12))) for _ in range(3000))
+    whole = _Encoder(ranks).pack(text)
+    monkeypatch.setattr("cityreach.llm.byte_bpe.MOST_WORDS", 50)
+    monkeypatch.setattr("cityreach.llm.byte_bpe.MOST_STATES", 70)
+    assert _Encoder(ranks).pack(text) == whole
+
+
+def test_clashing_columns_are_replaced(spark, ranks):
+    docs = spark.createDataFrame([("x", "a b", 3)], "decoded string, text string, ids int")
+    assert encode(docs, ranks, decoded="decoded").columns == ["text", "ids", "decoded"]
+    row = encode(docs, ranks, decoded="text").first()  # the text is read before its column is replaced
+    assert row.text == "a b" and len(row.ids) == 8
+
+
 def test_tokens_leave_the_transducer_before_a_long_word_ends(ranks):
     transducer = _Encoder(ranks).transducer
     state, out = transducer.start, []
