@@ -7,7 +7,7 @@ add, so at least one block is the same in both, and the inverted list of that bl
 The size at which lists become cheaper than subsets follows from counting both.
 
 Inverted lists are not expanded into all pairs. Every member is first compared with one pivot of its
-list; then only members of different components meet. Parity sketches, whose differing bits never outnumber
+list, then with further ones while that brings components together; only what stays apart meets pair by pair. Parity sketches, whose differing bits never outnumber
 the differing n-grams, turn away nearly all pairs that can't link: one of 256 bits for members of one list, and
 one that grows with the set for each pair. Exact set overlaps decide what is left, first between each set and one
 pivot, then only where that left two sets in different components.
@@ -32,6 +32,8 @@ from cityreach.session import reliable_checkpoint, remove_scratch, scratch_path,
 
 # What scanning the list of one block costs, in listed subsets.
 LIST_COST = 8
+# A further pivot for each list is worth it while one leaves at most this share of the members apart.
+WORTHWHILE = 0.9
 # Largest size of a size class over its smallest.
 CLASS_RATIO = 1.5
 SKETCH = ["s0", "s1", "s2", "s3"]
@@ -191,6 +193,15 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
         F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b")
 
 
+def _split_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """(key, node, label) of the lists whose members ``labels`` has in different components."""
+    one_list = Window.partitionBy("key")
+    placed = lists.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+    ends = [f("label").over(one_list) for f in (F.min, F.max)]
+    apart = placed.withColumns({"low": ends[0], "high": ends[1]}).where("low < high")
+    return reliable_checkpoint(apart.select("key", "node", "label"))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, facts: DataFrame, n: int, threshold: Threshold) -> DataFrame:
     """The pairs (a, b) whose whole sets link. Sets are made anew from the texts; that of a goes to that of b."""
     pairs = reliable_checkpoint(pairs)
@@ -232,26 +243,23 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min("id").alias("first"), *(F.first(c).alias(c) for c in ("n", *SKETCH, "sketch", "keys")))
     facts = reliable_checkpoint(nodes.drop("keys"))
 
-    # one shuffle brings each list together; lists of one group mostly have the same smallest member as pivot
     entries = nodes.select("node", F.explode("keys").alias("key"))
     one_list = Window.partitionBy("key")
     path = scratch_path(docs.sparkSession, "inverted-lists")
-    (entries.withColumn("members", F.count("*").over(one_list))
-     .withColumn("pivot", F.min("node").over(one_list))
-     .where("members > 1").select("key", "node", "pivot")
-     .write.parquet(path))
+    (entries.withColumn("members", F.count("*").over(one_list)).where("members > 1").write.parquet(path))
     shared = docs.sparkSession.read.parquet(path)
 
+    # the set in the middle of a group has most blocks in common with the others, so it stands in the longest lists
+    middle = shared.groupBy("node").agg(F.sum("members").alias("met"))
+    pivot = F.max(F.struct("met", "node")).over(one_list)["node"]
+    shared = reliable_checkpoint(shared.join(middle, "node").withColumn("pivot", pivot).select("key", "node", "pivot"))
     with_pivot = shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     near = reliable_checkpoint(_likely(with_pivot, facts, threshold))
     links = _linked(near.groupBy("a").agg(F.min("b").alias("b")), docs, facts, n, threshold)
     links = links.union(_linked(_apart(near, connected_components(links)), docs, facts, n, threshold))
     labels = connected_components(links)
 
-    placed = shared.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-    ends = [f("label").over(one_list) for f in (F.min, F.max)]
-    apart = (placed.withColumns({"low": ends[0], "high": ends[1]}).where("low < high").select("key", "node", "label")
-             .join(facts.select("node", "n", *SKETCH), "node"))
+    apart = _split_lists(shared, labels).join(facts.select("node", "n", *SKETCH), "node")
     rest = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key"))
                                   & (F.col("x.label") < F.col("y.label")) & _may_link(threshold))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
