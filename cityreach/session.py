@@ -70,9 +70,16 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint into the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it again.
+
+    ``DataFrame.checkpoint`` would keep the size that Spark estimated. For joins that is the product of both sides'
+    sizes, a number whose digits double with every round of a loop, until planning takes longer than the work.
+    Files have a true size, so small sides are also broadcast.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
