@@ -30,7 +30,7 @@ def held_out() -> Column:
 def quality_weights(docs: DataFrame, labels: DataFrame):
     """A quality model from the labelled documents that aren't held out."""
     known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return quality.train(docs.select("doc_id", "text").join(known, "doc_id").select("text", "label"))
+    return quality.train(docs.select("doc_id", "text").join(known, "doc_id"))
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,9 +114,12 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with pseudonyms in place of personal data. The key is read from PSEUDONYM_KEY."""
+    """Every document with pseudonyms in place of personal data.
+
+    The key is read from PSEUDONYM_KEY; without one this fails, as anyone who knows the key can undo the pseudonyms.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.replace_personal_data(docs, os.environ.get("PSEUDONYM_KEY", "public example key"))
+    return pseudonyms.replace_personal_data(docs, os.environ["PSEUDONYM_KEY"])
 
 
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,14 +85,16 @@ def _fit(how: Training):
 def train(labelled: DataFrame, how: Training = Training()) -> np.ndarray | None:
     """Weights by bucket, the bias last, from rows (text, label 0 or 1); None where no row has a label.
 
-    At most about ``how.most_rows`` rows are used, drawn by the hash of their text. Each shard learns from
+    At most about ``how.most_rows`` rows are used, drawn by a hash of all their columns: an id among them keeps
+    repeated texts from being drawn all at once. Each shard learns from
     its share, and the mean of the shards' weights is the model: buckets + 1 numbers, whatever the input.
     """
     ship_kernels()
-    rows = labelled.select(F.col("text").cast("string"), F.col("label").cast("double")).where("label in (0, 1)")
+    rows = labelled.select(F.xxhash64(*[F.col(f"`{c}`") for c in labelled.columns]).alias("draw"),
+                           F.col("text").cast("string"), F.col("label").cast("double")).where("label in (0, 1)")
     total = rows.count()
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * min(1, how.most_rows / max(1, total))))
-    learned = (drawn.repartition(how.shards, F.xxhash64("text", F.lit(1)))
+    drawn = rows.where(F.pmod("draw", F.lit(1_000_000)) < int(1e6 * min(1, how.most_rows / max(1, total))))
+    learned = (drawn.repartition(how.shards, F.xxhash64("draw", F.lit(1))).select("text", "label")
                .mapInArrow(_fit(how), "bucket long, weight double"))
     found = learned.groupBy("bucket").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).toArrow()
     if not found.num_rows:
