@@ -28,11 +28,10 @@ def test_column_names(raw, want):
 @pytest.mark.parametrize(
     "raw, want",
     [
-        ("Av. Corrientes", "Avenida Corrientes"),
-        ("Pje. Obelisco", "Obelisco"),
-        ("Avda Santa Fe", "Avenida Santa Fe"),
-        ("Tte Gral Peron", "Peron"),
-        ("Calle  Con  Espacios", "Calle Con Espacios"),
+        ("Avda. del Ceibo", "Avenida Del Ceibo"),
+        ("pje lapacho chico", "Lapacho Chico"),
+        ("tte   gral   Ombú", "Ombú"),
+        ("Blvd. Cnel Jacarandá", "Coronel Jacarandá"),
         ("AV. LOS ROBLES", "Avenida Los Robles"),
         ("  Gral.  Monte  Noqui ", "General Monte Noqui"),
         ("Dr. Villa Tata", "Villa Tata"),
@@ -57,31 +56,31 @@ def test_street_rules_are_idempotent(spark, sf001):
 
 def test_clean_register_values(spark):
     rows = [
-        dict(nro_anuncio=" 1001", tipo="  cartel  frontal ", clase=None, caracteristica="NULL", metros="10,5",
-             zona="X", fecha_alta_anuncio="01/02/2023", calle_nombre="AV. CORRIENTES", calle_altura="1000.0"),
-        dict(nro_anuncio="1002", tipo="Pantalla", clase="led", caracteristica="", metros="5.2", zona="3",
-             fecha_alta_anuncio="2023-02-01", calle_nombre=None, calle_altura="S/N"),
-        dict(nro_anuncio="x9", metros="", zona=None, fecha_alta_anuncio="invalid-date", calle_altura=None),
+        dict(nro_anuncio=" 70045 ", tipo=" tótem  doble", clase=None, caracteristica="null", metros="7,25",
+             zona="X", fecha_alta_anuncio="31/12/2019", calle_nombre="PJE. DEL SAUCE", calle_altura="88.0"),
+        dict(nro_anuncio="70046", tipo="Toldo", clase="opaco", caracteristica="", metros="12.75", zona="14",
+             fecha_alta_anuncio="2019-12-31", calle_nombre=None, calle_altura="S/N"),
+        dict(nro_anuncio="7-A", metros="", zona=None, fecha_alta_anuncio="mañana", calle_altura=None),
     ]
-    got = ads.clean_register(register(spark, rows)).collect()
-    a, b, c = got
-    assert (a.nro_anuncio, a.tipo, a.clase, a.caracteristica) == (1001, "  CARTEL  FRONTAL ", "", "")
-    assert a.metros is None and a.zona == 0 and a.fecha_alta_anuncio is None
-    assert a.calle_nombre == "Av. Corrientes" and a.calle_altura == "1000"
-    assert (b.nro_anuncio, b.metros, b.zona, b.fecha_alta_anuncio) == (1002, 5.2, 3, dt.date(2023, 2, 1))
-    assert b.calle_nombre is None and b.calle_altura == ""
-    assert c.nro_anuncio is None and c.metros is None and c.calle_altura == ""
-    assert a.ciudad == "Ciudad de Buenos Aires" and a.pais == "Argentina"
+    first, second, third = ads.clean_register(register(spark, rows)).collect()
+    assert (first.nro_anuncio, first.tipo, first.clase) == (70045, " TÓTEM  DOBLE", "")
+    assert first.metros is None and first.zona == 0 and first.fecha_alta_anuncio is None
+    assert first.calle_nombre == "Pje. Del Sauce" and first.calle_altura == "88"
+    assert (second.nro_anuncio, second.metros, second.zona) == (70046, 12.75, 14)
+    assert second.fecha_alta_anuncio == dt.date(2019, 12, 31)
+    assert second.calle_nombre is None and second.calle_altura == ""
+    assert third.nro_anuncio is None and third.metros is None and third.calle_altura == ""
+    assert first.ciudad == "Ciudad de Buenos Aires" and first.pais == "Argentina"
 
 
 def test_address_keeps_space_before_comma_without_number(spark):
-    rows = [dict(nro_anuncio="1", calle_nombre="Avda Santa Fe", calle_altura=None),
-            dict(nro_anuncio="2", calle_nombre="AV. CORRIENTES", calle_altura="1000.0"),
+    rows = [dict(nro_anuncio="1", calle_nombre="Gral Quebracho", calle_altura=None),
+            dict(nro_anuncio="2", calle_nombre="AV DEL TALA", calle_altura="431.0"),
             dict(nro_anuncio="3", calle_nombre=None, calle_altura="12")]
     got = {r.nro_anuncio: r for r in ads.compose_addresses(register(spark, rows)).collect()}
-    assert got["1"].full_address == "Avenida Santa Fe , Ciudad de Buenos Aires, Argentina"
-    assert got["2"].full_address == "Avenida Corrientes 1000, Ciudad de Buenos Aires, Argentina"
-    assert got["2"].address_key == "avenida corrientes 1000, ciudad de buenos aires, argentina"
+    assert got["1"].full_address == "General Quebracho , Ciudad de Buenos Aires, Argentina"
+    assert got["2"].full_address == "Avenida Del Tala 431, Ciudad de Buenos Aires, Argentina"
+    assert got["2"].address_key == "avenida del tala 431, ciudad de buenos aires, argentina"
     assert got["3"].full_address is None
 
 
@@ -107,17 +106,15 @@ def test_coordinate_flags(spark):
 
 
 def test_backfill_replaces_only_flagged_rows(spark):
-    rows = [dict(nro_anuncio="1", calle_nombre="Calle Falsa", calle_altura="123", lat="0", long="0"),
-            dict(nro_anuncio="2", calle_nombre="Calle Real", calle_altura="123", lat="34.1", long="-58.1"),
-            dict(nro_anuncio="3", calle_nombre="Calle Falsa", calle_altura="123", lat="-34.5", long="-58.5")]
+    """Of three ads at two addresses, one is flagged and cached, one flagged and not cached, one not flagged."""
+    rows = [dict(nro_anuncio="1", calle_nombre="Aromo", calle_altura="52", lat="0", long="0"),
+            dict(nro_anuncio="2", calle_nombre="Timbó", calle_altura="7", lat="12.5", long="-58.33"),
+            dict(nro_anuncio="3", calle_nombre="Aromo", calle_altura="52", lat="-34.66", long="-58.47")]
     cache = spark.createDataFrame(
-        [("calle falsa 123, ciudad de buenos aires, argentina", -34.0, -58.0)], "address string, lat double, long double"
-    )
+        [("aromo 52, ciudad de buenos aires, argentina", -34.617, -58.402)], "address string, lat double, long double")
     pts = ads.prepare_points(ads.with_address(register(spark, rows)))
-    got = {r.nro_anuncio: r for r in ads.backfill_coordinates(pts, cache).collect()}
-    assert (got["1"].lat, got["1"].long, got["1"].geocoded) == (-34.0, -58.0, True)
-    assert (got["2"].lat, got["2"].long, got["2"].geocoded) == (None, None, False)
-    assert (got["3"].lat, got["3"].long, got["3"].geocoded) == (-34.5, -58.5, False)
+    got = {r.nro_anuncio: (r.lat, r.long, r.geocoded) for r in ads.backfill_coordinates(pts, cache).collect()}
+    assert got == {"1": (-34.617, -58.402, True), "2": (None, None, False), "3": (-34.66, -58.47, False)}
 
 
 def test_cache_upsert_replaces_by_key_and_is_idempotent(spark):

@@ -129,10 +129,9 @@ def test_reach_cube_laws(spark, sf001):
 def test_ring_sums_on_long_cube(spark):
     c0 = spark.createDataFrame([(-34.6037, -58.3816)], "lat double, long double").select(
         hexgrid.cell_of(F.col("lat"), F.col("long")).alias("c")).first()[0]
-    cells = spark.createDataFrame([(c0,)], "c string").select(hexgrid.disk(F.col("c"), 2).alias("d")).first()[0]
-    ring1 = set(spark.createDataFrame([(c0,)], "c string").select(hexgrid.disk(F.col("c"), 1)).first()[0])
-    far = [c for c in cells if c not in ring1][0]
-    near = [c for c in ring1 if c != c0][0]
+    disks = spark.createDataFrame([(c0,)], "c string").select(hexgrid.disk(F.col("c"), 1), hexgrid.disk(F.col("c"), 2)).first()
+    # disks list their cells from one corner to the opposite one
+    near, far = disks[0][-1], disks[1][0]
     rows = [(c0, "00 A 04"), (near, "05 A 09"), (far, "00 A 04")]
     cube = spark.createDataFrame([(c, b) + (1,) * 10 for c, b in rows],
                                  "cell string, tramo_edad string, " + ", ".join(f"{m} long" for m in pop.REACH_COLUMNS))
