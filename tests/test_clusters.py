@@ -188,3 +188,14 @@ def test_dbscan_does_not_depend_on_super_cell_size(spark, monkeypatch):
         monkeypatch.setattr(db, "SUPER", size)
         got, gcore = run_spark(spark, pts, 200, 6, partitions=4)
         assert (got == want).all() and (gcore == wcore).all(), size
+
+
+def test_dbscan_of_two_streets_that_face_each_other(spark):
+    # two parallel streets, each with all its places on a skyline, on either side of the squares' corners
+    along = np.linspace(0, 190, 1500)
+    for gap in (15.0, 25.0):
+        street = np.stack([along, np.full_like(along, 200.0 - 5)], axis=1)
+        pts = np.vstack([street, street + [0, gap + 185]])
+        want, wcore = brute_dbscan(pts, 200, 20)
+        got, gcore = run_spark(spark, pts, 200, 20)
+        assert (got == want).all() and (gcore == wcore).all()
