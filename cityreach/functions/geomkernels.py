@@ -280,10 +280,43 @@ def simplify_ring(ring, tol: float) -> np.ndarray:
     return np.vstack([out, out[:1]]).reshape(-1)
 
 
+def _inside(point: np.ndarray, ring: np.ndarray) -> bool:
+    """Even-odd test of a point against an (n, 2) ring."""
+    after = np.roll(ring, -1, axis=0)
+    level = (ring[:, 1] > point[1]) != (after[:, 1] > point[1])
+    a, b = ring[level], after[level]
+    at = a[:, 0] + (point[1] - a[:, 1]) * (b[:, 0] - a[:, 0]) / (b[:, 1] - a[:, 1])
+    return bool(np.count_nonzero(point[0] < at) % 2)
+
+
+def _rings_meet(a: np.ndarray, b: np.ndarray) -> bool:
+    """True when two (n, 2) rings share a point."""
+    a, b = np.vstack([a, a[:1]]), np.vstack([b, b[:1]])
+    low, high = np.minimum(b[:-1], b[1:]), np.maximum(b[:-1], b[1:])
+    for p, q in zip(a[:-1], a[1:]):
+        near = np.flatnonzero(np.all((low <= np.maximum(p, q)) & (high >= np.minimum(p, q)), axis=1))
+        if any(_segments_cross(p, q, b[k], b[k + 1]) for k in near):
+            return True
+    return False
+
+
+def rings_lie_as_before(before, after) -> bool:
+    """True when no two rings of ``after`` meet and each lies inside the same others as in ``before``.
+
+    Both hold the same rings in the same order, each beginning with the same vertex.
+    """
+    old, new = ([ring_xy(r) for rings in parts for r in rings] for parts in (before, after))
+    for i in range(len(new)):
+        for j in range(len(new)):
+            if i != j and _inside(new[i][0], new[j]) != _inside(old[i][0], old[j]) or i < j and _rings_meet(new[i], new[j]):
+                return False
+    return True
+
+
 def simplify_parts(parts, tol: float):
     """Simplified parts, or the input when the result would be invalid."""
     out = [[simplify_ring(r, tol) for r in rings] for rings in parts]
-    if not parts_valid(out) or any(len(r) < 8 for rings in out for r in rings):
+    if not parts_valid(out) or any(len(r) < 8 for rings in out for r in rings) or not rings_lie_as_before(parts, out):
         return parts, False
     return out, True
 

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cityreach.functions import geomkernels as gk
@@ -367,3 +368,15 @@ def test_join_within_same_rows_when_the_index_is_shuffled(spark, sf001):
     broadcast = spatial_join.join_within(pts, idx, attrs)
     shuffled = spatial_join.join_within(pts, idx, attrs, broadcast_rows=0)
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_thinned_rings_keep_their_places():
+    # a spike of the outline holds the hole; thinning would cut the spike off and leave the hole outside
+    outline = [0, 0, 10, 0, 10, 10, 5.2, 10, 5, 10.9, 4.8, 10, 0, 10, 0, 0]
+    in_spike = [4.95, 10.1, 5.05, 10.1, 5.0, 10.3, 4.95, 10.1]
+    across = [4.9, 9.5, 5.1, 9.5, 5.0, 10.3, 4.9, 9.5]
+    deep = [4, 4, 6, 4, 6, 6, 4, 4]
+    for hole, thinned in ((in_spike, False), (across, False), (deep, True)):
+        parts = [[np.array(outline, float), np.array(hole, float)]]
+        out, done = gk.simplify_parts(parts, 1.0)
+        assert done == thinned and (len(out[0][0]) < len(outline)) == thinned
