@@ -1,12 +1,13 @@
-"""Campaign jobs of (spark, folder): reach of ads among transit riders, choice of ads, and audiences by hour."""
+"""Campaign jobs of (spark, folder): reach of ads among transit riders, choice of ads, audiences and surroundings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.operators import campaign, population, spatial_join
+from cityreach.operators import campaign, population, spatial_join, surroundings
 from cityreach.plans import ads
+from cityreach.plans.pois import categorized
 from cityreach.sources.tables import read_table, write_parquet
 
 
@@ -33,6 +34,17 @@ def audience_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return campaign.riders_by_hour(spatial_join.join_within(starts, areas, {"_pid": "barrio_id"}).where("barrio_id is not null"))
 
 
+def ad_surroundings(spark: SparkSession, root: str) -> DataFrame:
+    """The trade around each ad: places near it by category, and how near the closest one is."""
+    return surroundings.places_near(ads.locate_ads(spark, root), categorized(spark, root))
+
+
+def visitor_homes(spark: SparkSession, root: str) -> DataFrame:
+    """Where each neighbourhood's visitors live."""
+    areas = ads.neighbourhood_index(read_table(spark, root, "neighbourhoods"))
+    return surroundings.homes_of_visitors(read_table(spark, root, "trip_legs"), areas)
+
+
 def resolve_misses(spark: SparkSession, root: str) -> DataFrame:
     """Points for the addresses that the geocoding cache lacks, from the house numbers around them."""
     misses = ads.geocode_addresses(spark, root).where("not hit").select("address", "n_ads")
