@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cityreach.functions import hexgrid
 from cityreach.functions import text as tx
 from cityreach.operators import ads, layers, spatial_join
-from cityreach.sources.tables import read_table, write_csv, write_parquet
+from cityreach.sources.tables import read_table, write_csv, write_parquet, write_version
 
 LOCATED_COLUMNS = [
     "nro_anuncio", "tipo", "clase", "caracteristica", "metros", "zona", "fecha_alta_anuncio", "ciudad", "pais",
@@ -321,8 +321,7 @@ def run_geocode_addresses(spark: SparkSession, root: str, out_dir: str, resolver
     # resolver output is materialised once so a later action never calls it again
     write_parquet(batch, f"{out}/geocode_resolved")
     snapshot = upsert_cache(cache, spark.read.parquet(f"{out}/geocode_resolved"))
-    write_parquet(snapshot, f"{out}/geocode_cache_snapshot")
-    return spark.read.parquet(f"{out}/geocode_cache_snapshot")
+    return spark.read.parquet(write_version(snapshot, f"{out}/geocode_cache"))
 
 
 def upsert_cache(cache: DataFrame, batch: DataFrame, key: str = "address") -> DataFrame:
@@ -362,7 +361,8 @@ def seed_geocode_cache(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_seed_geocode_cache(spark: SparkSession, root: str, out_dir: str) -> str:
-    """Write the upserted snapshot as a new table version folder; the same batch gives the same rows."""
-    path = f"{out_dir.rstrip('/')}/geocode_cache_snapshot"
-    write_parquet(seed_geocode_cache(spark, root), path)
-    return path
+    """Write the upserted snapshot as a new version of the cache; the same batch gives the same rows.
+
+    A stop leaves the versions before it, of which ``latest_version`` finds the last.
+    """
+    return write_version(seed_geocode_cache(spark, root), f"{out_dir.rstrip('/')}/geocode_cache")

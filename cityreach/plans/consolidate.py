@@ -44,13 +44,16 @@ def attach_reach(spark: SparkSession, root: str) -> DataFrame:
     return attach_ring(ads, ring_wide(reach_cube(spark, root)))
 
 
+def consolidate(ads: DataFrame, assigned: DataFrame, cube: DataFrame) -> DataFrame:
+    """Located ads without the cell id, with their clusters as ``assigned`` and every ring metric of the audience cube."""
+    return attach_ring(pois_plan.join_membership(ads, assigned), ring_wide(cube)).drop("cell")
+
+
 def consolidated(spark: SparkSession, root: str) -> DataFrame:
-    """Located ads without the cell id, with cluster membership and every ring metric."""
     # located ads feed both the membership and the audience joins: written once
     ads = reliable_checkpoint(locate_ads(spark, root))
-    outlines = pois_plan.cluster_hulls(spark, root)
-    with_clusters = pois_plan.with_membership(ads, outlines)
-    return attach_ring(with_clusters, ring_wide(reach_cube(spark, root))).drop("cell")
+    assigned = pois_plan.assign_to_outlines(ads, pois_plan.cluster_hulls(spark, root))
+    return consolidate(ads, assigned, reach_cube(spark, root))
 
 
 def consolidate_ads(spark: SparkSession, root: str) -> DataFrame:

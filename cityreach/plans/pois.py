@@ -14,10 +14,11 @@ from cityreach.functions import geometry as geo
 from cityreach.operators import dbscan as db
 from cityreach.operators import hulls, layers, pois, spatial_join
 from cityreach.plans.ads import locate_ads, neighbourhood_index
-from cityreach.session import small_side
+from cityreach.session import reliable_checkpoint, small_side
 from cityreach.sources.tables import read_table, write_csv, write_parquet, write_text
 
 POI_COLUMNS = ["element_type", "osm_id", "tag", "sub_tag", "nombre_osm", "tipo_geom_original", "lat", "long"]
+DISTILLED_COLUMNS = ["element_type", "osm_id", "tag", "sub_tag", "nombre_osm", "lat", "long"]
 POI_KEY = ["element_type", "osm_id", "tag"]
 # Features fetched before this instant make up the POI cache of the incremental refresh.
 CACHE_CUTOFF = "2024-02-01 00:00:00"
@@ -97,7 +98,7 @@ def distilled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distill_pois(spark: SparkSession, root: str) -> DataFrame:
-    return distilled(spark, root).select("element_type", "osm_id", "tag", "sub_tag", "nombre_osm", "lat", "long")
+    return distilled(spark, root).select(*DISTILLED_COLUMNS)
 
 
 def subtag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -134,6 +135,11 @@ def run_poi_tables(spark: SparkSession, root: str, out_dir: str) -> None:
 
 
 # ---------------------------------------------------------------- clustering
+def _written_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Categorised POIs, extracted once for all that a clustering job reads them for."""
+    return reliable_checkpoint(categorized(spark, root))
+
+
 def _global_points(cat: DataFrame) -> DataFrame:
     eps, minpts = pois.DBSCAN_PARAMS[0]
     return cat.select(*POI_KEY, "x", "y", F.lit(GLOBAL_SCOPE).alias("grp"), F.lit(eps).alias("eps"),
@@ -146,31 +152,30 @@ def _group_points(cat: DataFrame) -> DataFrame:
                       pois.dbscan_min_samples(F.col("param_type")).alias("min_samples"))
 
 
-def labelled_points(spark: SparkSession, root: str) -> DataFrame:
-    """Global and per-category DBSCAN labels of every distilled POI in one pass of jobs.
+def labelled_points(cat: DataFrame) -> DataFrame:
+    """Global and per-category DBSCAN labels of every categorised POI in one pass of jobs.
 
     The global run is one more group, so both runs share every shuffle.
     """
-    cat = categorized(spark, root)
     pts = _global_points(cat).unionByName(_group_points(cat))
     return db.dbscan(pts, POI_KEY, "grp")
 
 
 def dbscan(spark: SparkSession, root: str) -> DataFrame:
-    cat = categorized(spark, root)
+    cat = _written_categories(spark, root)
     lab = db.dbscan(_global_points(cat), POI_KEY, "grp")
     return lab.select(*POI_KEY, "cluster", "is_core")
 
 
 def dbscan_by_group(spark: SparkSession, root: str) -> DataFrame:
-    cat = categorized(spark, root)
+    cat = _written_categories(spark, root)
     lab = db.dbscan(_group_points(cat), POI_KEY, "grp")
     return lab.select(*POI_KEY, F.col("grp").alias("macro_category"), F.col("cluster").alias("cluster_tematico"),
                       "is_core")
 
 
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
-    cat = categorized(spark, root)
+    cat = _written_categories(spark, root)
     lab = db.dbscan(_global_points(cat), POI_KEY, "grp")
     return db.cluster_summary(lab)
 
@@ -180,12 +185,12 @@ def cluster_outlines(labelled: DataFrame) -> DataFrame:
 
 
 def cluster_hulls(spark: SparkSession, root: str) -> DataFrame:
-    return cluster_outlines(labelled_points(spark, root))
+    return cluster_outlines(labelled_points(_written_categories(spark, root)))
 
 
 def centrality_clusters(spark: SparkSession, root: str) -> DataFrame:
-    lab = labelled_points(spark, root)
-    return centrality_from_labels(categorized(spark, root), lab)
+    cat = _written_categories(spark, root)
+    return centrality_from_labels(cat, labelled_points(cat))
 
 
 def centrality_from_labels(cat: DataFrame, lab: DataFrame) -> DataFrame:
@@ -205,14 +210,15 @@ def outline_geojson(outlines: DataFrame) -> DataFrame:
 def run_centrality(spark: SparkSession, root: str, out_dir: str) -> dict:
     """Write labels, outlines (WKB and GeoJSON), ad membership and the category table."""
     out = out_dir.rstrip("/")
-    lab_path = write_parquet(labelled_points(spark, root), f"{out}/poi_labels")
+    cat = _written_categories(spark, root)
+    lab_path = write_parquet(labelled_points(cat), f"{out}/poi_labels")
     lab = spark.read.parquet(lab_path)
-    write_parquet(centrality_from_labels(categorized(spark, root), lab), f"{out}/centrality_clusters")
+    write_parquet(centrality_from_labels(cat, lab), f"{out}/centrality_clusters")
     write_parquet(cluster_outlines(lab), f"{out}/cluster_outlines")
     outlines = spark.read.parquet(f"{out}/cluster_outlines")
     write_text(outline_geojson(outlines), f"{out}/cluster_outlines_geojson")
     write_parquet(assign_to_outlines(locate_ads(spark, root), outlines), f"{out}/ad_cluster_membership")
-    write_csv(categorize_pois(spark, root), f"{out}/categories_csv")
+    write_csv(pois.categorize(pois.subtag_counts(cat)), f"{out}/categories_csv")
     return {"outlines": outlines.count()}
 
 
@@ -256,9 +262,12 @@ def membership_by_ad(assigned: DataFrame) -> DataFrame:
 
 
 def with_membership(ads: DataFrame, outlines: DataFrame) -> DataFrame:
+    return join_membership(ads, assign_to_outlines(ads, outlines))
+
+
+def join_membership(ads: DataFrame, assigned: DataFrame) -> DataFrame:
     """Located ads with cluster_global, cluster_tematico[], macro_category[] (empty arrays if none)."""
-    per_ad = membership_by_ad(assign_to_outlines(ads, outlines))
-    j = ads.join(small_side(per_ad), "nro_anuncio", "left")
+    j = ads.join(small_side(membership_by_ad(assigned)), "nro_anuncio", "left")
     empty_l = F.array().cast("array<bigint>")
     empty_s = F.array().cast("array<string>")
     return (

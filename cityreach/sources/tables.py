@@ -42,11 +42,36 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_column_name(c) for c in df.columns])
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True when a table or text was written to ``path`` completely; Spark marks such folders last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_parquet(df: DataFrame, path: str) -> str:
     df.write.mode("overwrite").parquet(path)
     return path
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    return [int(n.removeprefix("version-")) for n in names if n.startswith("version-")]
+
+
+def write_version(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new version below ``folder``, by one writer at a time; earlier versions stay as they are."""
+    number = 1 + max(_versions(df.sparkSession, folder), default=0)
+    return write_parquet(df, f"{folder}/version-{number:06d}")
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The last version below ``folder`` that was written completely; None before the first."""
+    paths = (f"{folder}/version-{n:06d}" for n in sorted(_versions(spark, folder), reverse=True))
+    return next((p for p in paths if is_written(spark, p)), None)
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """CSV folder with a header line; nulls are empty fields, text with commas or quotes is quoted."""
     (
