@@ -1,6 +1,7 @@
 """Point-in-polygon joins, the hexagon grid, overlay weights, layer preparation and codecs."""
 
 import math
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -380,3 +381,22 @@ def test_thinned_rings_keep_their_places():
         parts = [[np.array(outline, float), np.array(hole, float)]]
         out, done = gk.simplify_parts(parts, 1.0)
         assert done == thinned and (len(out[0][0]) < len(outline)) == thinned
+
+
+def test_an_index_grows_with_the_outline_not_with_its_buckets(spark):
+    n = 2000
+    ring = [c for k in range(n) for r in [0.05 + 0.01 * math.sin(40 * math.pi * k / n)]
+            for c in (r * math.cos(2 * math.pi * k / n), r * math.sin(2 * math.pi * k / n))]
+    layer = spark.createDataFrame([(1, ("Polygon", [[ring]]))], "id long, geom struct<kind:string,parts:array<array<array<double>>>>")
+    index = spatial_join.layer_index(layer, "id", [])
+    assert index.select(F.sum(F.size(F.col("_polys")[0]["edges"]))).first()[0] < 3 * n
+    rng = random.Random(3)
+    points = [(k, rng.uniform(-0.07, 0.07), rng.uniform(-0.07, 0.07)) for k in range(3000)]
+    found = spatial_join.any_within(spark.createDataFrame(points, "k long, lat double, long double"), index, "inside")
+
+    def inside(y, x):
+        corners = list(zip(ring[::2], ring[1::2]))
+        return sum((b > y) != (d > y) and x < (c - a) * (y - b) / (d - b) + a
+                   for (a, b), (c, d) in zip(corners, corners[1:] + corners[:1])) % 2 == 1
+
+    assert {r.k: r.inside for r in found.collect()} == {k: inside(y, x) for k, y, x in points}
