@@ -100,7 +100,7 @@ def kept_ends(ends: DataFrame) -> DataFrame:
     A min over structs is associative and commutative, so partial aggregation
     bounds heavy cards map-side and results can be merged batch by batch.
     """
-    ends = hexgrid.with_cell(ends, "lat", "long", "cell").where(F.col("cell").isNotNull())
+    ends = hexgrid.with_known_cell(ends, "lat", "long", "cell")
     return ends.groupBy("cell", "id_tarjeta").agg(
         F.min(
             F.struct(

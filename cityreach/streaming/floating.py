@@ -80,23 +80,22 @@ def current_output(spark: SparkSession, out: str) -> DataFrame:
 
 def merge_batch(spark: SparkSession, legs: DataFrame, out: str, buckets: int = BUCKETS) -> None:
     """Fold one micro-batch of trip legs into the kept ends and the riders table."""
+    legs = legs.repartition(spark.sparkContext.defaultParallelism)  # few tasks read an arriving file
     candidates = population.kept_ends(population.stack_trip_ends(legs)).withColumn("bucket", _bucket(buckets))
     staged_candidates = f"{out}/{STAGING}/candidates"
     candidates.write.mode("overwrite").parquet(staged_candidates)
     candidates = spark.read.parquet(staged_candidates)
     touched = candidates.select("bucket").distinct()
     old = _read_or_none(spark, f"{out}/{KEPT}")
-    if old is None:
-        kept = candidates
-    else:
-        old = old.join(touched, "bucket", "left_semi")
-        kept = old.unionByName(candidates).groupBy("bucket", "cell", "id_tarjeta").agg(F.min("k").alias("k"))
+    kept = candidates if old is None else old.join(touched, "bucket", "left_semi").unionByName(candidates)
+    # a bucket is merged by one task and stays one file, here and where it is put in place
+    kept = kept.repartition("bucket").groupBy("bucket", "cell", "id_tarjeta").agg(F.min("k").alias("k"))
     staged_kept = f"{out}/{STAGING}/{KEPT}"
-    kept.write.mode("overwrite").parquet(staged_kept)
+    kept.write.mode("overwrite").partitionBy("bucket").parquet(staged_kept)
     kept = spark.read.parquet(staged_kept)
     riders = population.riders_per_band(kept).withColumn("bucket", _bucket(buckets))
     staged_riders = f"{out}/{STAGING}/{OUTPUT}"
-    riders.write.mode("overwrite").parquet(staged_riders)
+    riders.repartition("bucket").write.mode("overwrite").parquet(staged_riders)
     _replace_buckets(kept, f"{out}/{KEPT}")
     _replace_buckets(spark.read.parquet(staged_riders), f"{out}/{OUTPUT}")
 

@@ -156,3 +156,12 @@ def test_incremental_equals_batch_after_restart(spark, sf001):
     got = floating.run_until_caught_up(spark, landing, legs.schema, ckpt, out, files_per_batch=2)
     want = pop.floating_population(legs)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_rows_without_a_cell_are_told_by_their_point(spark):
+    points = spark.createDataFrame([(1, -34.6, -58.4), (2, None, -58.4), (3, float("nan"), -58.4), (4, -95.0, -58.4), (5, -34.6, None)],
+                                   "k long, lat double, long double")
+    known = hexgrid.with_known_cell(points, "lat", "long")
+    assert known.collect() == hexgrid.with_cell(points, "lat", "long").where("cell is not null").collect()
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("FLOOR" in line.upper() for line in plan.splitlines() if "Filter" in line)
