@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ SIGHT_M = 100.0
 # Weights are summed as decimals, so that the order of rows can't change a sum.
 _WEIGHT = "decimal(30,12)"
 _FIRST = ["end_order", "id_viaje", "id_etapa", "leg_id"]
-#: Ads whose audience is counted anew at once while a campaign is planned.
-RECOUNTED = 16
 
 
 def _given(*columns: str) -> Column:
@@ -77,7 +73,7 @@ def riders_by_hour(starts: DataFrame) -> DataFrame:
 
 def audiences(ads: DataFrame, ends: DataFrame) -> DataFrame:
     """(cell, id_tarjeta), once each, for the riders with an end in a cell that has ads or in one beside it."""
-    own = hexgrid.with_cell(ends, "lat", "long", "cell").where("cell is not null").select("cell", "id_tarjeta").distinct()
+    own = hexgrid.with_known_cell(ends, "lat", "long", "cell").select("cell", "id_tarjeta").distinct()
     beside = hexgrid.disk_from_axial(F.col("_ax_res"), F.col("_ax_q"), F.col("_ax_r"), 1)
     spread = hexgrid.with_axial(own, "cell").select(F.explode(beside).alias("cell"), "id_tarjeta")
     return spread.join(small_side(ads.select("cell").distinct()), "cell", "left_semi").distinct()
@@ -86,44 +82,36 @@ def audiences(ads: DataFrame, ends: DataFrame) -> DataFrame:
 def most_riders(ads: DataFrame, ends: DataFrame, n: int = 20) -> list[tuple[int, int, str, int, int]]:
     """Up to ``n`` ads as (rank, nro_anuncio, cell, new_riders, total_riders): each adds most riders to those before it.
 
-    Ties go to the lowest number, then the lowest cell. A rider that is reached stays reached, so what an ad added to an
-    earlier choice bounds what it can add now. Only ads whose bound is above the best count are counted anew,
-    and only they come to the driver, in pages; riders never do. Ads in one cell share an audience, so the lowest
-    number stands for all.
+    Ties go to the lowest number, then the lowest cell. Each rider's cells lie in one row. The riders that a choice
+    reaches are taken off the counts of all their cells, so every rider is counted off once, by the first choice that
+    reaches them, and a choice costs one look at the rows. Only the chosen ads come to the driver. Ads in one cell share
+    an audience, so the lowest number stands for all.
     """
-    ads = ads.where("nro_anuncio is not null and cell is not null").groupBy("cell").agg(F.min("nro_anuncio").alias("nro_anuncio"))
-    ads = reliable_checkpoint(ads)
-    reach = reliable_checkpoint(audiences(ads, ends).repartitionByRange("cell").sortWithinPartitions("cell"))
-    order = [F.desc("riders"), F.col("nro_anuncio"), F.col("cell")]
-    bounds = reliable_checkpoint(reach.groupBy("cell").agg(F.count("*").alias("riders")).join(ads, "cell"))
+    # written first: a test of the cell would otherwise be worked out where the ads are read, with all steps to the cell in it
+    ads = reliable_checkpoint(ads.select("nro_anuncio", "cell")).where("nro_anuncio is not null and cell is not null")
+    ads = reliable_checkpoint(ads.groupBy("cell").agg(F.min("nro_anuncio").alias("nro_anuncio")))
+    # riders with the same cells count together
+    riders = audiences(ads, ends).groupBy("id_tarjeta").agg(F.array_sort(F.collect_set("cell")).alias("cells"))
+    riders = reliable_checkpoint(riders.groupBy("cells").agg(F.count("*").alias("riders")))
+
+    def by_cell(found: DataFrame) -> DataFrame:
+        return found.select(F.explode("cells").alias("cell"), "riders").groupBy("cell").agg(F.sum("riders").alias("riders"))
+
+    left = reliable_checkpoint(by_cell(riders).join(ads, "cell"))
     picks: list[tuple[int, int, str, int, int]] = []
-    heap: list[tuple[int, int, str, int]] = []  # fewest possible is -riders; the last entry tells for how many picks it holds
-    last: tuple[int, int, str] | None = None  # the last of the bounds that were fetched
-    more = True
     while len(picks) < n:
-        while more and (not heap or last is None or heap[0][:3] > last):
-            rest = bounds
-            if last is not None:
-                at = F.struct((-F.col("riders")).alias("a"), F.col("nro_anuncio").alias("b"), F.col("cell").alias("c"))
-                rest = bounds.where(at > F.struct(F.lit(last[0]).cast("long").alias("a"), F.lit(last[1]).cast("long").alias("b"), F.lit(last[2]).alias("c")))
-            page = [(-r.riders, r.nro_anuncio, r.cell) for r in rest.orderBy(*order).limit(8 * RECOUNTED).collect()]
-            for found in page:
-                heapq.heappush(heap, (*found, 0))
-            last, more = (page[-1] if page else last), bool(page)
-        if not heap or heap[0][0] == 0:
+        best = left.where("riders > 0").orderBy(F.desc("riders"), "nro_anuncio", "cell").first()
+        if best is None:
             break
-        if heap[0][3] == len(picks):
-            riders, number, cell, _ = heapq.heappop(heap)
-            picks.append((len(picks) + 1, number, cell, -riders, (picks[-1][4] if picks else 0) - riders))
-            continue
-        stale = []
-        while heap and len(stale) < RECOUNTED and heap[0][3] < len(picks):
-            stale.append(heapq.heappop(heap))
-        reached = reach.where(F.col("cell").isin([p[2] for p in picks])).select("id_tarjeta")
-        left = reach.where(F.col("cell").isin([s[2] for s in stale])).join(reached, "id_tarjeta", "left_anti")
-        riders = {r["cell"]: r["count"] for r in left.groupBy("cell").count().collect()}
-        for _, number, cell, _ in stale:
-            heapq.heappush(heap, (-riders.get(cell, 0), number, cell, len(picks)))
+        reached = F.array_contains("cells", best["cell"])
+        if picks:
+            reached &= ~F.arrays_overlap("cells", F.array(*[F.lit(p[2]) for p in picks]))
+        picks.append((len(picks) + 1, best["nro_anuncio"], best["cell"], best["riders"],
+                      (picks[-1][4] if picks else 0) + best["riders"]))
+        if len(picks) < n:
+            off = by_cell(riders.where(reached)).withColumnRenamed("riders", "off")
+            left = reliable_checkpoint(left.join(off, "cell", "left").select(
+                "cell", "nro_anuncio", (F.col("riders") - F.coalesce("off", F.lit(0))).alias("riders")))
     return picks
 
 

@@ -131,3 +131,17 @@ def test_jobs_on_the_smallest_and_odd_tables(spark, sf0001, odd_dir, scratch_dir
     assert hours.where("weekday not between 1 and 7 or hour not between 0 and 23 or riders < 1").isEmpty()
     plan = jobs.plan_campaign(spark, odd_dir, 5).orderBy("rank").collect()
     assert [r.total_riders for r in plan] == [sum(r.new_riders for r in plan[:k + 1]) for k in range(len(plan))]
+
+
+def test_a_choice_takes_few_jobs_however_many_ads_share_riders(spark):
+    rng = random.Random(1)
+    spots = [(-34.50 - i / 200, -58.30 - j / 200) for i in range(20) for j in range(20)]
+    ads = hexgrid.with_cell(spark.createDataFrame([(k, *p) for k, p in enumerate(spots)], "nro_anuncio long, lat double, long double"), "lat", "long")
+    ends = spark.createDataFrame([(rider, *p) for rider in range(60) for p in rng.sample(spots, 60)], "id_tarjeta long, lat double, long double")
+    spark.sparkContext.setJobGroup("choice", "choice of ads")
+    try:
+        picks = campaign.most_riders(ads, ends, 4)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("choice")) < 60
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert picks[-1][4] == sum(p[3] for p in picks) <= 60
