@@ -23,25 +23,41 @@ def _given(*columns: str) -> Column:
     return known
 
 
-def net_reach(ads: DataFrame, ends: DataFrame, distance: float = SIGHT_M) -> DataFrame:
-    """(tipo, ads, riders, people) for each format of ads, and with a null tipo for all of them together.
+def near_formats(points: DataFrame, ends: DataFrame, distance: float) -> DataFrame:
+    """(id_tarjeta, end, formats) for each end with ads at most ``distance`` away, once, with all their formats.
 
-    A rider counts once per format when a trip end lies at most ``distance`` from one of its ads, with the weight of
-    the first such end. Ads and ends meet in squares as wide as the distance, each ad in the nine around it; every
-    pair goes straight into the smallest end per format and rider, so pairs are never kept.
+    Both meet in squares as wide as the distance, each ad in the nine around it. All ads around a square lie in one row,
+    by format, so an end stays one row however many ads are near it, and one near ad settles a format.
     """
-    points = ads.where(_given("lat", "long")).withColumns(
-        {"x": hexgrid.mercator_x(F.col("long")), "y": hexgrid.mercator_y(F.col("lat"))})
-    counts = points.groupBy("tipo").agg(F.count("*").alias("ads"))
     column, row = (F.floor(F.col(c) / distance) for c in "xy")
     around = F.array(*[F.struct((column + i).alias("sx"), (row + j).alias("sy")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    seen_from = points.select("tipo", "x", "y").distinct().select("tipo", "x", "y", F.inline(around))
+    seen_from = points.select("tipo", "x", "y").distinct().select("tipo", F.struct("x", "y").alias("at"), F.inline(around))
+    seen_from = seen_from.groupBy("sx", "sy", "tipo").agg(F.collect_list("at").alias("at"))
+    seen_from = seen_from.groupBy("sx", "sy").agg(F.array_sort(F.collect_list(F.struct("tipo", "at"))).alias("formats"))
     passing = ends.where(_given("lat", "long")).select(
         "id_tarjeta", F.struct(*_FIRST, F.col("factor_expansion_viaje").cast(_WEIGHT).alias("w")).alias("end"),
         hexgrid.mercator_x(F.col("long")).alias("ex"), hexgrid.mercator_y(F.col("lat")).alias("ey"))
     passing = passing.withColumns({"sx": F.floor(F.col("ex") / distance), "sy": F.floor(F.col("ey") / distance)})
-    near = (F.col("x") - F.col("ex")) ** 2 + (F.col("y") - F.col("ey")) ** 2 <= distance ** 2
-    reached = passing.join(small_side(seen_from), ["sx", "sy"]).where(near)
+
+    def near(at: Column) -> Column:
+        return (at["x"] - F.col("ex")) ** 2 + (at["y"] - F.col("ey")) ** 2 <= distance ** 2
+
+    formats = F.filter("formats", lambda f: F.exists(f["at"], near))["tipo"]
+    return passing.join(small_side(seen_from), ["sx", "sy"]).select("id_tarjeta", "end", formats.alias("formats")).where("size(formats) > 0")
+
+
+def net_reach(ads: DataFrame, ends: DataFrame, distance: float = SIGHT_M) -> DataFrame:
+    """(tipo, ads, riders, people) for each format of ads, and with a null tipo for all of them together.
+
+    A rider counts once per format when a trip end lies at most ``distance`` from one of its ads, with the weight of
+    the first such end.
+    """
+    points = ads.where(_given("lat", "long")).withColumns(
+        {"x": hexgrid.mercator_x(F.col("long")), "y": hexgrid.mercator_y(F.col("lat"))})
+    counts = points.groupBy("tipo").agg(F.count("*").alias("ads"))
+    # a rider's ends near the same formats become one before they are told apart by format
+    reached = near_formats(points, ends, distance).groupBy("id_tarjeta", "formats").agg(F.min("end").alias("end"))
+    reached = reached.select("id_tarjeta", "end", F.explode("formats").alias("tipo"))
     reached = reliable_checkpoint(reached.groupBy("tipo", "id_tarjeta").agg(F.min("end").alias("end")))
 
     def people(firsts: DataFrame, *by: str) -> DataFrame:

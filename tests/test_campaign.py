@@ -133,6 +133,15 @@ def test_jobs_on_the_smallest_and_odd_tables(spark, sf0001, odd_dir, scratch_dir
     assert [r.total_riders for r in plan] == [sum(r.new_riders for r in plan[:k + 1]) for k in range(len(plan))]
 
 
+def test_an_end_near_many_ads_stays_one_row(spark):
+    ads = spark.createDataFrame([(f"format {k % 3}", float(k % 20), float(k // 20)) for k in range(400)], "tipo string, x double, y double")
+    ends = spark.createDataFrame([(k, 0, k, 1, k, 1.0, 0.0, 0.0001) for k in range(5)],
+                                 "id_tarjeta long, end_order int, id_viaje long, id_etapa int, leg_id long, "
+                                 "factor_expansion_viaje double, lat double, long double")
+    found = campaign.near_formats(ads, ends, 100.0).collect()
+    assert len(found) == 5 and all(r.formats == ["format 0", "format 1", "format 2"] for r in found)
+
+
 def test_a_choice_takes_few_jobs_however_many_ads_share_riders(spark):
     rng = random.Random(1)
     spots = [(-34.50 - i / 200, -58.30 - j / 200) for i in range(20) for j in range(20)]
