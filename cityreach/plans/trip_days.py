@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.functions.times import stored_date
-from cityreach.session import scratch_path
+from cityreach.session import remove_scratch, scratch_path
 from cityreach.sources.tables import read_table
 
 _PARTS = ["state", "day", "delivery"]
@@ -63,8 +63,13 @@ def run_load_trip_days(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Load all deliveries of ``trip_legs`` in order into the table at ``path`` and return the totals of its days."""
     legs = read_table(spark, root, "trip_legs")
     _write(checked_legs(legs.limit(0)), path)  # the table exists even if nothing was delivered
-    for (day,) in legs.select(stored_date(legs, "cargado_en").alias("delivery")).distinct().orderBy("delivery").collect():
-        load_delivery(legs, day, path)
+    # told apart once, so that loading one delivery doesn't read all others
+    apart = scratch_path(spark, "deliveries")
+    delivered = legs.withColumn("delivery", stored_date(legs, "cargado_en"))
+    delivered.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(apart)
+    for (day,) in spark.read.schema(delivered.schema).parquet(apart).select("delivery").distinct().orderBy("delivery").collect():
+        load_delivery(spark.read.schema(legs.schema).parquet(f"{apart}/delivery={day}"), day, path)
+    remove_scratch(spark, apart)
     return day_totals(read_trip_days(legs, path))
 
 

@@ -126,3 +126,16 @@ def test_all_legs_are_loaded_once(spark, sf0001):
     legs = read_table(spark, sf0001, "trip_legs")
     totals = trip_days.load_trip_days(spark, sf0001).agg(F.sum("legs") + F.sum("rejected")).first()[0]
     assert totals == legs.select("leg_id").distinct().count()
+
+
+def test_a_delivery_is_loaded_without_reading_others(spark, scratch_dir, monkeypatch):
+    made_up_legs(spark, "timestamp_ntz").write.parquet(f"{scratch_dir}/trip_legs.parquet")
+    read, load = {}, trip_days.load_delivery
+
+    def counting(legs, day, path):
+        read[day.day] = legs.count()
+        load(legs, day, path)
+
+    monkeypatch.setattr(trip_days, "load_delivery", counting)
+    trip_days.run_load_trip_days(spark, scratch_dir, f"{scratch_dir}/days")
+    assert read == {5: 4, 6: 1, 7: 1}
