@@ -13,7 +13,7 @@ from cityreach.llm import (
 from cityreach.llm.conversation_repair import repair, with_faults
 from cityreach.llm.decontaminate import find_leaks
 from cityreach.llm.digests import joined_sha256
-from cityreach.session import reliable_checkpoint
+from cityreach.session import reliable_checkpoint, small_side
 from cityreach.sources.tables import read_table
 
 # A text below this score is rejected.
@@ -27,10 +27,22 @@ def held_out() -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
 
 
+def labelled_texts(docs: DataFrame, known: DataFrame, most: int) -> DataFrame:
+    """(doc_id, text, label) of about ``most`` documents with a label of 0 or 1, or of all if there are fewer.
+
+    They are drawn by their ids, so the texts of all others stay where they are.
+    """
+    known = reliable_checkpoint(known.where("label in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi"))
+    share = most / max(1, known.count())
+    if share < 1:
+        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * share))
+    return docs.select("doc_id", "text").join(small_side(known), "doc_id")
+
+
 def quality_weights(docs: DataFrame, labels: DataFrame):
     """A quality model from the labelled documents that aren't held out."""
     known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return quality.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return quality.train(labelled_texts(docs, known, quality.Training.most_rows))
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +58,7 @@ def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     judged = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     known = read_table(spark, folder, "labels").where(~judged).select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score(docs, toxicity.train(docs.join(known, "doc_id")))
+    scored = toxicity.score(docs, toxicity.train(labelled_texts(docs, known, toxicity.Training.most_rows)))
     return scored.select("doc_id", judged.alias("held_out"), "score",
                          (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted"))
 

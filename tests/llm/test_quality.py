@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from cityreach.llm import jobs
 from cityreach.llm.quality import Training, score, train
 
 
@@ -43,3 +44,11 @@ def test_without_labels_nothing_is_rejected(spark):
     weights = train(spark.createDataFrame([("a", None), (None, 7)], "text string, label int"))
     assert weights is None
     assert score(spark.createDataFrame([("a",)], "text string"), weights).first().score == 1.0
+
+
+def test_labelled_texts_are_drawn_by_id(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    known = spark.range(1500, 2500).selectExpr("id as doc_id", "cast(id % 2 as int) as label")
+    assert jobs.labelled_texts(docs, known, 1000).count() == 500
+    drawn = jobs.labelled_texts(docs, known, 100).collect()
+    assert 50 < len(drawn) < 150 and all(r.text == f"text {r.doc_id}" and r.label == r.doc_id % 2 for r in drawn)
