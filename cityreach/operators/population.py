@@ -19,7 +19,7 @@ from cityreach.functions import geometry as geo
 from cityreach.functions import geomkernels as gk
 from cityreach.functions import hexgrid
 from cityreach.operators import spatial_join
-from cityreach.session import ship_kernels, small_side
+from cityreach.session import reliable_checkpoint, ship_kernels, small_side
 
 UNKNOWN_BAND = "Desconocido"
 TOP_BAND = "100 Y MÁS"
@@ -204,11 +204,15 @@ def overlay_cells(tracts_4326: DataFrame, city_cells: DataFrame) -> DataFrame:
     """(cell, tract, weight): share of each tract's mercator area inside each city cell.
 
     Candidates are all cells whose hexagon can touch the tract's box, so cells
-    only partly over a tract are found; the clip runs in Arrow batches.
+    only partly over a tract are found; the clip runs in Arrow batches. Tracts are
+    written once before they meet their cells, so a task of the clip runs no other
+    Python, and dealt out evenly, as a small file may need much clipping.
     """
     ship_kernels()
     t = _cell_boxes(tracts_4326.where(F.col("geom").isNotNull()))
     t = t.withColumn("_tarea", geo.repair(F.struct(F.lit("Polygon").alias("kind"), F.col("_mparts").alias("parts")))["area"])
+    t = reliable_checkpoint(t.select("cod_indec", "_mparts", "_mbb", "_tarea").repartition(
+        t.sparkSession.sparkContext.defaultParallelism))
     bb = F.col("_mbb")
     cand = t.select(
         "cod_indec", "_mparts", "_tarea",
@@ -216,7 +220,7 @@ def overlay_cells(tracts_4326: DataFrame, city_cells: DataFrame) -> DataFrame:
     )
     cand = cand.join(small_side(city_cells), "cell", "left_semi")
     cand = hexgrid.with_centre(cand, "cell", "_cx", "_cy")
-    clip = F.pandas_udf(_clip_batch, "double")
+    clip = F.pandas_udf(_clip_batch, "double").asNondeterministic()
     cand = cand.withColumn("_piece", clip(F.col("_mparts"), F.col("_cx"), F.col("_cy"),
                                           F.lit(hexgrid.edge_length(hexgrid.BASE_RESOLUTION))))
     cand = cand.where(F.col("_piece") > 0)

@@ -39,9 +39,14 @@ def attach_ring(ads: DataFrame, wide: DataFrame) -> DataFrame:
     return j.fillna(0, subset=ring_columns())
 
 
+def written_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The reach cube, written once: ring sums read it for its cells and again for their neighbours."""
+    return reliable_checkpoint(reach_cube(spark, root))
+
+
 def attach_reach(spark: SparkSession, root: str) -> DataFrame:
     ads = locate_ads(spark, root).select("nro_anuncio", "lat", "long", "cell")
-    return attach_ring(ads, ring_wide(reach_cube(spark, root)))
+    return attach_ring(ads, ring_wide(written_cube(spark, root)))
 
 
 def consolidate(ads: DataFrame, assigned: DataFrame, cube: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def consolidated(spark: SparkSession, root: str) -> DataFrame:
     # located ads feed both the membership and the audience joins: written once
     ads = reliable_checkpoint(locate_ads(spark, root))
     assigned = pois_plan.assign_to_outlines(ads, pois_plan.cluster_hulls(spark, root))
-    return consolidate(ads, assigned, reach_cube(spark, root))
+    return consolidate(ads, assigned, written_cube(spark, root))
 
 
 def consolidate_ads(spark: SparkSession, root: str) -> DataFrame:

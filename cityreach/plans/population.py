@@ -71,9 +71,8 @@ def cell_polygons(spark: SparkSession, root: str) -> DataFrame:
 
 def city_tracts(spark: SparkSession, root: str) -> DataFrame:
     """City tracts, repaired, in degrees; self-intersecting and null polygons are left out."""
-    tr = layers.repaired(read_table(spark, root, "tracts"))
-    tr = layers.reproject_to_4326(tr)
-    return tr.where((F.col("cpr") == layers.CITY_PROVINCE_CPR) & (F.col("status") == "ok"))
+    tr = read_table(spark, root, "tracts").where(F.col("cpr") == layers.CITY_PROVINCE_CPR)
+    return layers.reproject_to_4326(layers.repaired(tr)).where(F.col("status") == "ok")
 
 
 def overlay(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cityreach.functions import geomkernels as gk
 from cityreach.functions import hexgrid
+from cityreach.operators import layers as layer_ops
 from cityreach.operators import spatial_join
 from cityreach.plans import ads as ads_plan
 from cityreach.plans import layers as layers_plan
@@ -400,3 +401,10 @@ def test_an_index_grows_with_the_outline_not_with_its_buckets(spark):
                    for (a, b), (c, d) in zip(corners, corners[1:] + corners[:1])) % 2 == 1
 
     assert {r.k: r.inside for r in found.collect()} == {k: inside(y, x) for k, y, x in points}
+
+
+def test_filters_on_polygons_do_not_decode_or_repair_them_again(spark, sf001, capsys):
+    layer = layer_ops.repaired(spark.read.parquet(f"{sf001}/tracts.parquet")).where("geom is not null and status = 'ok'")
+    layer.select("cod_indec", "geom", "n_vertices").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("_decode_batch(") == 1 and plan.count("_repair_batch(") == 1
