@@ -199,3 +199,18 @@ def test_dbscan_of_two_streets_that_face_each_other(spark):
         want, wcore = brute_dbscan(pts, 200, 20)
         got, gcore = run_spark(spark, pts, 200, 20)
         assert (got == want).all() and (gcore == wcore).all()
+
+
+def test_rows_per_location_are_not_sent_to_every_task(spark, monkeypatch, capsys):
+    plans, write = [], db.reliable_checkpoint
+
+    def explained(df):
+        df.explain()
+        plans.append((df.columns, capsys.readouterr().out))
+        return write(df)
+
+    monkeypatch.setattr(db, "reliable_checkpoint", explained)
+    points = spark.range(300).selectExpr("id", "'g' grp", "id % 20 * 7.0 x", "id * 1.5 y", "30.0 eps", "9 min_samples")
+    assert db.dbscan(points, ["id"]).count() == 300
+    cores, = [plan for columns, plan in plans if "is_core" in columns and "lid" in columns]
+    assert "SortMergeJoin" in cores and "BroadcastHashJoin" not in cores
