@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from cityreach.plans import ads, layers, pois, population
+from cityreach.session import small_side
 from cityreach.sources.tables import read_table
 
 
@@ -111,3 +112,10 @@ def test_consolidation_job_writes_one_row_per_located_ad(spark, sf0001, scratch_
     ring = consolidate.ring_columns()
     assert set(ring) <= set(table.columns) and len(ring) == 10 + 7 * 22
     assert table.where(F.col("total_reach_1ring") < 0).count() == 0
+
+
+def test_large_side_is_not_broadcast_however_small_its_files(spark):
+    side = spark.range(1000).select(F.col("id").alias("key"), F.lit("x" * 1000).alias("text"))
+    joined = spark.range(5).withColumnRenamed("id", "key").join(small_side(side, max_rows=999), "key", "left")
+    assert joined.where("length(text) = 1000").count() == 5
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
