@@ -23,7 +23,7 @@ from cityreach.session import ship_kernels
 
 #: Cuts a text into the pieces that are encoded by themselves.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words and states that a worker meets before it forgets them all: 60 and up to 200 MB.
+# Words that a worker remembers, and states that it meets before it forgets them all: 60 and up to 200 MB.
 MOST_WORDS = 250_000
 MOST_STATES = 200_000
 
@@ -35,7 +35,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _State:
-    """Items (bytes since a border, token before it, tokens up to it that are not emitted yet), and known steps."""
+    """Items (place in the prefix tree since a border, token before it, tokens up to it that are not emitted yet), and known steps.
+
+    Tokens are given by rank; the one before is one more than its rank, or 0 at the beginning.
+    """
 
     __slots__ = ("items", "next")
 
@@ -47,13 +50,23 @@ class _State:
 class Transducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        # the prefix tree of all tokens: steps by place and byte, the rank of the token that ends at a place, places that go on
+        self.tree: dict[int, int] = {}
+        self.ends: dict[int, int] = {}
+        self.inner = {0}
+        for token, rank in ranks.items():
+            place = 0
+            for byte in token:
+                self.inner.add(place)
+                place = self.tree.setdefault(place << 8 | byte, len(self.tree) + 1)
+            self.ends[place] = rank
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, float]] | None] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.start = _State(((b"", b"", ()),))
+        self.pairs: dict[int, bool] = {}
+        self.start = _State(((0, 0, ()),))
         self.states = {self.start.items: self.start}
         self.met: set[int] = set()
 
@@ -77,12 +90,12 @@ class Transducer:
             self.spines[token, side] = None if below is None else [*below, (token, float("inf"))]
         return self.spines[token, side]
 
-    def valid(self, left: bytes, right: bytes) -> bool:
-        """Whether no merge crosses the border between two tokens; ``left`` may be empty."""
-        pair = left, right
+    def valid(self, left: int, right: int) -> bool:
+        """Whether no merge crosses the border between two tokens, given by rank; ``left`` is one more, or 0 at the beginning."""
+        pair = left << 32 | right
         known = self.pairs.get(pair)
         if known is None:
-            known = self.pairs[pair] = self._valid(left, right)
+            known = self.pairs[pair] = self._valid(self.tokens[left - 1] if left else b"", self.tokens[right])
         return known
 
     def _valid(self, left: bytes, right: bytes) -> bool:
@@ -101,32 +114,36 @@ class Transducer:
             i, j = (i + 1, j) if a_until <= b_until else (i, j + 1)
         return True
 
-    def last(self, state: _State, end: bytes) -> tuple[bytes, bytes, tuple[int, ...]]:
+    def last(self, state: _State, byte: int) -> tuple[int, int, tuple[int, ...]]:
         """The item for a border after one more byte: exactly one token may end there."""
-        for open_bytes, before, pending in state.items:
-            token = open_bytes + end
-            if token in self.ranks and self.valid(before, token):
-                return b"", token, (*pending, self.ranks[token])
-        raise ValueError(f"the vocabulary has no token for the byte {end!r}")
+        for place, before, pending in state.items:
+            rank = self.ends.get(self.tree.get(place << 8 | byte))
+            if rank is not None and self.valid(before, rank):
+                return 0, rank + 1, (*pending, rank)
+        raise ValueError(f"the vocabulary has no token for the byte {bytes((byte,))!r}")
 
     def step(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         """The next state and the tokens that are certain now."""
-        end = bytes((byte,))
-        going = [(o + end, before, pending) for o, before, pending in state.items if o + end in self.prefixes]
-        going.append(self.last(state, end))
+        going = []
+        for place, before, pending in state.items:
+            place = self.tree.get(place << 8 | byte)
+            if place in self.inner:
+                going.append((place, before, pending))
+        going.append(self.last(state, byte))
         certain = going[0][2]
-        for _, _, pending in going:
-            while pending[:len(certain)] != certain:
-                certain = certain[:-1]
-        items = tuple((o, b, p[len(certain):]) for o, b, p in going) if certain else tuple(going)
+        if certain:
+            for _, _, pending in going:
+                while pending[:len(certain)] != certain:
+                    certain = certain[:-1]
+        items = tuple([(o, b, p[len(certain):]) for o, b, p in going] if certain else going)
+        # most states are met once only; one that comes back is worth its memory
+        name = hash(items)
+        if name not in self.met:
+            self.met.add(name)
+            return _State(items), certain
         after = self.states.get(items)
         if after is None:
-            after = _State(items)
-            # most states are met once only; one that comes back is worth its memory
-            if hash(items) not in self.met:
-                self.met.add(hash(items))
-                return after, certain
-            self.states[items] = after
+            after = self.states[items] = _State(items)
         state.next[byte] = after, certain
         return after, certain
 
@@ -136,8 +153,9 @@ class Transducer:
         out, state = [], self.start
         for byte in piece[:-1]:
             state, certain = state.next.get(byte) or self.step(state, byte)
-            out += certain
-        out += self.last(state, piece[-1:])[2]
+            if certain:
+                out += certain
+        out += self.last(state, piece[-1])[2]
         return out
 
 
@@ -148,10 +166,14 @@ class _Encoder(dict):
         import regex
 
         self.transducer = Transducer(ranks)
+        self.older: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT).findall
         self.wide_space = regex.compile(r"\s\s|\s\Z").search
 
     def __missing__(self, part: str) -> bytes:
+        if part in self.older:
+            packed = self[part] = self.older.pop(part)
+            return packed
         pieces = self.split(part)
         if len(pieces) != 1:
             packed = b"".join([self[piece] for piece in pieces])
@@ -160,8 +182,9 @@ class _Encoder(dict):
                 self.transducer.forget()
             ids = self.transducer.encode(part.encode())
             packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(pieces) == 1 and len(part) <= 40:
-            if len(self) >= MOST_WORDS:
+        if len(part) <= 40:
+            if len(self) >= MOST_WORDS // 2:  # words that don't come again until the next time are forgotten
+                self.older = dict(self)
                 self.clear()
             self[part] = packed
         return packed
@@ -222,8 +245,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text",
         # a worker process keeps its copy of a broadcast, and with it the words and states it has met
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["ranks"])
-            shared.value["tokens"] = {rank: token for token, rank in shared.value["ranks"].items()}
-        encoder, spell = shared.value["encoder"], shared.value["tokens"].__getitem__
+        encoder = shared.value["encoder"]
+        spell = encoder.transducer.tokens.__getitem__
         for batch in chunks(batches, text_column):
             packed = [encoder.pack(text or "") for text in batch.column(text_column).to_pylist()]
             made = [packed] + ([[_text(ids, spell, block) for ids in packed]] if decoded else [])

@@ -40,6 +40,17 @@ def test_forgetting_changes_no_ids(ranks, monkeypatch):
     assert _Encoder(ranks).pack(text) == whole
 
 
+def test_words_in_use_are_encoded_once_though_others_are_forgotten(ranks, monkeypatch):
+    monkeypatch.setattr("cityreach.llm.byte_bpe.MOST_WORDS", 50)
+    encoder, encoded = _Encoder(ranks), []
+    whole = encoder.transducer.encode
+    monkeypatch.setattr(encoder.transducer, "encode", lambda piece: encoded.append(piece) or whole(piece))
+    for a in "bcdfghjkl":
+        for b in "aeiourstln":
+            encoder.pack(f"everywhere {a}{b}once")
+    assert encoded.count(b"everywhere") == 1 and len(encoded) == 91
+
+
 def test_clashing_columns_are_replaced(spark, ranks):
     docs = spark.createDataFrame([("x", "a b", 3)], "decoded string, text string, ids int")
     assert encode(docs, ranks, decoded="decoded").columns == ["text", "ids", "decoded"]
