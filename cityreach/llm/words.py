@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 # Bytes of text hashed at once: bounds the temporary arrays, which take about ten times as much.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:

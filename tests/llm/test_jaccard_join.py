@@ -1,10 +1,13 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cityreach.llm.jaccard_join import Threshold, similar_groups
+from cityreach.llm.words import SPACED, chunks, hash_words
 
 
 def shingles(text, n):
@@ -93,3 +96,13 @@ def test_linked_sets_share_a_key_and_unrelated_ones_do_not():
             other = np.concatenate((rng.permutation(members)[swapped:], rng.integers(0, 1 << 64, swapped, np.uint64)))
             for partner in (lacking, other):
                 assert len(np.intersect1d(keys, threshold.keys(np.unique(partner)))), n
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.record_batch({"text": ["some words of a text " * 50] * 4000})
+    tracemalloc.start()
+    try:
+        assert sum(len(hash_words(batch.column("text"), SPACED).hashes) for batch in chunks(iter([texts]), "text")) == 1_000_000
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
